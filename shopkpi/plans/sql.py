@@ -120,7 +120,7 @@ SELECT DISTINCT currency FROM shops WHERE currency IS NOT NULL
 """
 
 CURRENCY_LIST_SQL = """
-SELECT coalesce(string_agg(currency, ',' ORDER BY currency COLLATE binary), '') AS currencies
+SELECT coalesce(string_agg(currency, ',' ORDER BY currency), '') AS currencies
 FROM (SELECT DISTINCT currency FROM shops WHERE currency IS NOT NULL)
 """
 
@@ -323,7 +323,7 @@ SELECT * FROM report
 """
 
 REPORT_ORDER_SQL = "WITH" + _ENRICHED + """
-SELECT row_number() OVER (ORDER BY date, country COLLATE binary, product_category COLLATE binary)
+SELECT row_number() OVER (ORDER BY date, country, product_category)
            AS position, *
 FROM report
 """

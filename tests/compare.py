@@ -20,7 +20,10 @@ def duckdb_rows(sql: str, tables_dir: str) -> pd.DataFrame:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    result = con.execute(sql)
+    columns = [d[0] for d in result.description]
+    # Python objects, not a pandas frame: pandas would turn DATE values into timestamps.
+    return pd.DataFrame(result.fetchall(), columns=columns, dtype=object)
 
 
 def _cell(value, digits: int):
@@ -42,7 +45,8 @@ def _cell(value, digits: int):
 
 
 def normalized(frame: pd.DataFrame, digits: int = 9) -> Counter:
-    frame = frame.astype(object).where(frame.notna(), None)
+    frame = frame.astype(object)
+    frame = frame.where(frame.notna(), None)
     return Counter(tuple(_cell(v, digits) for v in row) for row in frame.itertuples(index=False))
 
 
