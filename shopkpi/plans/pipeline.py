@@ -1,0 +1,52 @@
+"""The whole job: delivered files to the published daily KPI report.
+
+Inputs are the shop-list text files, the order and cost workbooks and the stored
+exchange-rate replies. Decoded workbooks are written once to staging tables, so the
+Python decoding runs once and later stages read Parquet. The rate scope (first to last
+order day, and the shops' currency codes) is two one-row aggregates, the only values that
+reach the driver; the quotes are then filtered inside each reply before they are exploded.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame
+
+from shopkpi.operators import kpis as K
+from shopkpi.operators import rates as R
+from shopkpi.sinks.report import publish_report, stage_table
+from shopkpi.sources.shop_lists import scan_shops_csv
+from shopkpi.sources.workbooks import scan_cost_workbooks, scan_order_workbooks
+
+
+def scoped_rates(replies: DataFrame, orders: DataFrame, shops: DataFrame,
+                 base: str = "EUR") -> DataFrame:
+    """The rate table built from the quotes of the order-day range and shop currencies."""
+    bounds = R.order_date_bounds(orders).first()
+    codes = R.currency_list(shops).first()["currencies"]
+    if bounds["from_date"] is None:
+        # No orders: an empty range selects no quotes, so the rate table is empty too.
+        bounds = {"from_date": _dt.date(1970, 1, 2), "to_date": _dt.date(1970, 1, 1)}
+    history = R.scan_rate_history(
+        replies, bounds["from_date"].isoformat(), bounds["to_date"].isoformat(),
+        [c for c in codes.split(",") if c], base,
+    )
+    return R.rate_table_from_history(history, base)
+
+
+def kpi_report_from_files(shop_files: DataFrame, order_files: DataFrame, cost_files: DataFrame,
+                          replies: DataFrame, table_path: str, csv_path: str, staging_dir: str,
+                          base: str = "EUR") -> DataFrame:
+    """Decode every input file, build the report and publish it; returns the stored rows.
+
+    A shop-list line with other than three fields, a shop id that is not an integer or a
+    cost sheet with more than three columns fails the job before anything is published.
+    """
+    staging = staging_dir.rstrip("/")
+    shops = stage_table(scan_shops_csv(shop_files).drop("file_name"), f"{staging}/shops")
+    orders = stage_table(scan_order_workbooks(order_files).drop("file_name"), f"{staging}/orders")
+    costs = stage_table(scan_cost_workbooks(cost_files).drop("file_name"), f"{staging}/costs")
+    rates = scoped_rates(replies, orders, shops, base)
+    report = K.daily_kpis(orders, shops, costs, rates, base)
+    return publish_report(report, table_path, csv_path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins from runtime sizes (broadcasting a side that turns
@@ -32,3 +34,10 @@ def work_dir(spark: SparkSession) -> str:
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     return folder.rstrip("/")
+
+
+def job_dir(spark: SparkSession, job: str, inputs: str) -> str:
+    """A folder for one job's outputs and state under the shared work folder, distinct
+    for each input folder so that jobs over different inputs never share state."""
+    digest = hashlib.sha1(inputs.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark)}/shopkpi/{job}-{digest}"
