@@ -81,7 +81,13 @@ def category_day_groups(orders: DataFrame, shops: DataFrame, costs: DataFrame,
 
     The result is hash-partitioned on ``date, country``, ready for day-country windows.
     """
-    partials = line_partials(orders)
+    return groups_from_partials(line_partials(orders), shops, costs, rates, base)
+
+
+def groups_from_partials(partials: DataFrame, shops: DataFrame, costs: DataFrame,
+                         rates: DataFrame, base: str = "EUR") -> DataFrame:
+    """``category_day_groups`` from rows shaped like ``line_partials``' output, such as a
+    running aggregate kept by a stream."""
     shop_rows = shops_with_country(shops).select("shop_id", "currency", "country")
     labelled = partials.join(shop_rows, "shop_id", "inner").withColumn(
         "label", resolve_local_currency("clean_label", "currency")
