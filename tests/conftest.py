@@ -18,8 +18,8 @@ from shopkpi.session import apply_recommended_conf
 
 @pytest.fixture(scope="session")
 def scratch_dir():
-    with tempfile.TemporaryDirectory(prefix="shopkpi-tests-") as folder:
-        yield folder
+    """A new folder for this test run; it is left in place for inspection."""
+    return tempfile.mkdtemp(prefix="shopkpi-tests-")
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +54,18 @@ def tables_small() -> str:
 @pytest.fixture(scope="session")
 def tables_medium() -> str:
     return os.path.join(_data_dir(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def tables_odd() -> str:
+    """The small copy of the tables with extra nulls, repeated rows and repeated keys."""
+    folder = os.path.join(_data_dir(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"no odd tables in {folder}")
+    return folder
+
+
+@pytest.fixture()
+def fresh_dir(scratch_dir):
+    """A new, empty folder under the run's scratch folder."""
+    return tempfile.mkdtemp(dir=scratch_dir)
