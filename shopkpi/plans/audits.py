@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopkpi.operators import audits as A
+from shopkpi.operators import exports as X
 from shopkpi.plans import inputs
 
 
@@ -33,3 +34,11 @@ def currency_label_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unused_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.unused_ad_spend(*inputs.report_inputs(spark, tables_dir))
+
+
+def repeated_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.repeated_order_lines(inputs.order_lines(spark, tables_dir))
+
+
+def latest_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.latest_order_lines(inputs.order_lines(spark, tables_dir))

@@ -10,6 +10,7 @@ reach the driver; the quotes are then filtered inside each reply before they are
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -43,10 +44,12 @@ def kpi_report_from_files(shop_files: DataFrame, order_files: DataFrame, cost_fi
     A shop-list line with other than three fields, a shop id that is not an integer or a
     cost sheet with more than three columns fails the job before anything is published.
     """
-    staging = staging_dir.rstrip("/")
-    shops = stage_table(scan_shops_csv(shop_files).drop("file_name"), f"{staging}/shops")
-    orders = stage_table(scan_order_workbooks(order_files).drop("file_name"), f"{staging}/orders")
-    costs = stage_table(scan_cost_workbooks(cost_files).drop("file_name"), f"{staging}/costs")
+    # A new folder for each run, so a run never touches another run's staged files.
+    staging = f"{staging_dir.rstrip('/')}/{uuid.uuid4().hex}"
+    shops = stage_table(scan_shops_csv(shop_files).drop("file_name"), f"{staging}/shops", False)
+    orders = stage_table(scan_order_workbooks(order_files).drop("file_name"), f"{staging}/orders",
+                         False)
+    costs = stage_table(scan_cost_workbooks(cost_files).drop("file_name"), f"{staging}/costs", False)
     rates = scoped_rates(replies, orders, shops, base)
     report = K.daily_kpis(orders, shops, costs, rates, base)
     return publish_report(report, table_path, csv_path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopkpi.operators import exports as X
 from shopkpi.operators import kpis as K
 from shopkpi.plans import inputs
 
@@ -38,3 +39,9 @@ def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.report_order(daily_kpis(spark, tables_dir))
+
+
+def daily_kpis_latest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report with each order line counted once, as last exported."""
+    lines, shops, costs, rates = inputs.report_inputs(spark, tables_dir)
+    return K.daily_kpis(X.latest_order_lines(lines), shops, costs, rates)

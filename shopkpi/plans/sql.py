@@ -387,6 +387,31 @@ FROM costs_c c
 WHERE NOT EXISTS (SELECT 1 FROM lines_r l WHERE l.date = c.date AND l.shop_id = c.shop_id)
 """
 
+REPEATED_ORDER_LINES_SQL = """
+SELECT order_id, line_no, count(*) AS rows, count(DISTINCT exported_at) AS exports,
+       count(DISTINCT revenue_before_discount) AS distinct_revenues,
+       min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at,
+       CASE WHEN count(DISTINCT exported_at) > 1 THEN 'correction' ELSE 'copy' END AS kind
+FROM order_lines GROUP BY order_id, line_no HAVING count(*) >= 2
+"""
+
+_LATEST_LINES = """
+latest_lines AS (
+    SELECT * FROM order_lines
+    QUALIFY row_number() OVER (PARTITION BY order_id, line_no ORDER BY exported_at DESC) = 1
+)"""
+
+LATEST_ORDER_LINES_SQL = "WITH" + _LATEST_LINES + """
+SELECT * FROM latest_lines
+"""
+
+if _ENRICHED.count("FROM order_lines o JOIN") != 1:
+    raise RuntimeError("the enrichment SQL must read order_lines exactly once")
+DAILY_KPIS_LATEST_LINES_SQL = "WITH" + _LATEST_LINES + "," + _ENRICHED.replace(
+    "FROM order_lines o JOIN", "FROM latest_lines o JOIN") + """
+SELECT * FROM report
+"""
+
 REFERENCE_SQL = {
     "order_date_bounds": ORDER_DATE_BOUNDS_SQL,
     "distinct_currencies": DISTINCT_CURRENCIES_SQL,
@@ -432,4 +457,7 @@ REFERENCE_SQL = {
     "unpivot_rates": UNPIVOT_RATES_SQL,
     "tag_base_currency": TAG_BASE_CURRENCY_SQL,
     "round_measures": ROUND_MEASURES_SQL,
+    "repeated_order_lines": REPEATED_ORDER_LINES_SQL,
+    "latest_order_lines": LATEST_ORDER_LINES_SQL,
+    "daily_kpis_latest_lines": DAILY_KPIS_LATEST_LINES_SQL,
 }

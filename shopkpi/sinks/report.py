@@ -21,13 +21,14 @@ from shopkpi.schemas import REPORT
 REPORT_KEYS = ("date", "country", "product_category")
 
 
-def stage_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a Parquet table at ``path`` (replacing it) and read it back.
+def stage_table(df: DataFrame, path: str, replace: bool = True) -> DataFrame:
+    """Write ``df`` to a Parquet table at ``path`` and read it back; with
+    ``replace=False`` the path must not exist yet.
 
     Cuts the lineage: later steps read the written files, computed once, and survive
     the loss of the executors that computed them.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -68,3 +68,18 @@ def test_country_day_cost_is_the_largest_shop_cost(spark):
     totals = K.daily_country_totals(K.category_day_groups(*_inputs(spark)))
     de = totals.where((F.col("date") == dt.date(2021, 3, 1)) & (F.col("country") == "DE")).first()
     assert de.adv_cost_eur == 30.0 and de.total_revenue == 200.0
+
+
+def test_latest_order_lines_keep_the_last_export(spark):
+    from shopkpi.operators import exports as X
+
+    base = fx.orders(spark).where(F.col("order_id") <= 2)
+    copy = base.where(F.col("order_id") == 1)
+    corrected = base.where(F.col("order_id") == 2).withColumn(
+        "exported_at", F.col("exported_at") + F.expr("INTERVAL 30 DAYS")
+    ).withColumn("revenue_before_discount", F.lit(99.0))
+    lines = base.unionByName(copy).unionByName(corrected)
+    latest = {r.order_id: r.revenue_before_discount for r in X.latest_order_lines(lines).collect()}
+    assert latest == {1: 100.0, 2: 99.0}
+    repeats = {r.order_id: (r.rows, r.kind) for r in X.repeated_order_lines(lines).collect()}
+    assert repeats == {1: (2, "copy"), 2: (2, "correction")}
