@@ -37,10 +37,11 @@ def dropped_orders_audit(orders: DataFrame, shops: DataFrame, costs: DataFrame,
         .withColumn("has_shop", F.lit(True))
     rated = shop_rate_days(shops, rates).withColumn("has_rate", F.lit(True))
     costed = costs.select("date", "shop_id").distinct().withColumn("has_cost", F.lit(True))
+    # Both shop-day flags in one table, so the lines take one join on date and shop.
+    day_flags = rated.join(costed, ["shop_id", "date"], "full")
     flagged = (
         lines.join(known, "shop_id", "left")
-        .join(rated, ["shop_id", "date"], "left")
-        .join(costed, ["date", "shop_id"], "left")
+        .join(day_flags, ["shop_id", "date"], "left")
     )
     reason = (
         F.when(F.col("has_shop").isNull(), F.lit("no_shop"))

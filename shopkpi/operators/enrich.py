@@ -4,7 +4,8 @@ Join strategy. The rate table is bounded by quoted days times quoted codes, so i
 broadcast. Shops and costs grow with the data, so they carry no hint: the planner
 broadcasts them only when their measured size is under the broadcast threshold and
 otherwise shuffles, and adaptive execution re-plans from runtime sizes and splits a skewed
-shop-day key on the orders side.
+shop-day key on the orders side. In the whole enrichment the order lines meet a single
+shop-day table (costs, shops and rates joined first), so they are shuffled at most once.
 
 Semantics kept on purpose. Null keys never match. Repeated shops rows or cost rows
 multiply lines, and a line with no shop, no rate row or no cost row is dropped; the audits
@@ -108,17 +109,38 @@ def join_orders_costs(orders_converted: DataFrame, cost_amounts: DataFrame) -> D
     return orders_converted.join(cost_amounts, ["date", "shop_id"], "inner")
 
 
+def shop_days(shops: DataFrame, costs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Everything an order line takes from its shop-day, one row per combination of a
+    converted cost row and a shops row of the shop: ``date, shop_id, shop_name, currency,
+    country, conversion_rate, adv_cost_local_currency, adv_cost_eur``.
+
+    The inner joins of a line with its shops row, that day's rate and the day's cost rows
+    all agree on ``date`` and ``shop_id``, so they are done here, on the cost side, and the
+    lines then need a single join on ``date, shop_id``. This side grows with shops times
+    days, not with order lines.
+    """
+    amounts = cost_keys_and_amounts(costs_in_base(costs, shops, rates))
+    return (
+        amounts.join(shops_with_country(shops), "shop_id", "inner")
+        .join(rate_lookup(rates), ["date", "currency"], "inner")
+        .select("date", "shop_id", "shop_name", "currency", "country", "conversion_rate",
+                "adv_cost_local_currency", "adv_cost_eur")
+    )
+
+
 def enrich_orders(orders: DataFrame, shops: DataFrame, costs: DataFrame, rates: DataFrame,
                   base: str = "EUR") -> DataFrame:
     """Clean order lines and attach shop, country, daily rate and ad cost; ``total_revenue``
-    is gross revenue plus the converted signed discount, per line."""
-    lines = orders.drop("year", "month", "day")
-    converted = convert_discounts(
-        join_orders_rates(label_orders(join_orders_shops(lines, shops)), rates), base
-    )
-    amounts = cost_keys_and_amounts(costs_in_base(costs, shops, rates))
-    joined = join_orders_costs(converted, amounts).withColumn(
+    is gross revenue plus the converted signed discount, per line.
+
+    The order lines, by far the largest input, go through one shuffle join on ``date,
+    shop_id`` with ``shop_days``; adaptive execution splits the partitions of a very large
+    shop's days.
+    """
+    lines = orders.drop("year", "month", "day").withColumn("date", to_calendar_date("order_date"))
+    joined = lines.join(shop_days(shops, costs, rates), ["date", "shop_id"], "inner")
+    converted = convert_discounts(label_orders(joined), base).withColumn(
         "total_revenue", net_revenue("revenue_before_discount", "discount_eur")
     )
     # The cleaned, resolved label replaces the raw one, as the report's input.
-    return joined.withColumn("discount_currency", F.col("label")).select(*ENRICHED_COLUMNS)
+    return converted.withColumn("discount_currency", F.col("label")).select(*ENRICHED_COLUMNS)

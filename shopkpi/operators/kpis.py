@@ -9,9 +9,10 @@ make the plan cheap at scale:
   divided by one rate per shop-day, so the per-line sum equals gross + discount / rate
   over the group. Only partial aggregates are shuffled; the largest table is never
   shuffled whole, and a hot shop collapses in the map-side combine.
-* Costs are reduced to one row per shop-day (the number of shop-cost pairs and the
-  largest converted cost), so the cost join works on aggregated rows, and the line
-  multiplicity caused by repeated cost rows becomes a multiplication.
+* Shops, rates and costs are first joined into one table per shop-day, currency and
+  country (the number of shops-row and cost-row pairs, the rate and the largest
+  converted cost), so the partial sums need one join on (day, shop), and the line
+  multiplicity caused by repeated rows becomes a multiplication.
 
 The day-country totals come from a window over the category groups, after a single
 shuffle on (date, country) that also serves the category aggregation.
@@ -34,7 +35,7 @@ from shopkpi.functions import (
     round_half_even,
     to_calendar_date,
 )
-from shopkpi.operators.enrich import costs_in_base, rate_lookup, shops_with_country
+from shopkpi.operators import enrich as E
 from shopkpi.schemas import REPORT_COLUMNS
 
 MEASURES = (
@@ -66,14 +67,6 @@ def line_partials(orders: DataFrame) -> DataFrame:
     )
 
 
-def shop_day_costs(costs: DataFrame, shops: DataFrame, rates: DataFrame) -> DataFrame:
-    """One row per shop-day: how many cost rows each line is paired with, and the largest
-    converted cost."""
-    return costs_in_base(costs, shops, rates).groupBy("date", "shop_id").agg(
-        F.count(F.lit(1)).alias("pairs"), F.max("adv_cost_eur").alias("adv_cost_eur")
-    )
-
-
 def category_day_groups(orders: DataFrame, shops: DataFrame, costs: DataFrame,
                         rates: DataFrame, base: str = "EUR") -> DataFrame:
     """Unrounded groups per ``date, country, product_category``, null keys kept:
@@ -87,19 +80,25 @@ def category_day_groups(orders: DataFrame, shops: DataFrame, costs: DataFrame,
 def groups_from_partials(partials: DataFrame, shops: DataFrame, costs: DataFrame,
                          rates: DataFrame, base: str = "EUR") -> DataFrame:
     """``category_day_groups`` from rows shaped like ``line_partials``' output, such as a
-    running aggregate kept by a stream."""
-    shop_rows = shops_with_country(shops).select("shop_id", "currency", "country")
-    labelled = partials.join(shop_rows, "shop_id", "inner").withColumn(
+    running aggregate kept by a stream.
+
+    The partial sums meet one shop-day table on ``date, shop_id``: per shop-day, shop
+    currency and country, the day's rate, how many (shops row, cost row) pairs each line
+    is repeated over, and the largest converted cost. Identical shops rows fall into one
+    group and raise its pair count, so every multiplicity of the per-line join is kept.
+    """
+    per_shop_day = E.shop_days(shops, costs, rates).groupBy(
+        "date", "shop_id", "currency", "country", "conversion_rate"
+    ).agg(F.count(F.lit(1)).alias("pairs"), F.max("adv_cost_eur").alias("adv_cost_eur"))
+    joined = partials.join(per_shop_day, ["date", "shop_id"], "inner").withColumn(
         "label", resolve_local_currency("clean_label", "currency")
     )
-    rated = labelled.join(rate_lookup(rates), ["date", "currency"], "inner")
     converted = F.when(F.col("label") == F.lit(base), F.col("disc")).otherwise(
         F.try_divide(F.col("disc"), F.col("conversion_rate"))
     )
     revenue = F.when(F.col("valid") > 0, F.col("gross") + converted)
-    with_costs = rated.join(shop_day_costs(costs, shops, rates), ["date", "shop_id"], "inner")
     return (
-        with_costs.select(
+        joined.select(
             "date", "country", "product_category",
             (revenue * F.col("pairs")).alias("revenue"),
             F.col("conversion_rate").alias("rate"),
