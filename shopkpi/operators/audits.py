@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shopkpi.functions import normalize_currency_label, to_calendar_date
 from shopkpi.operators.enrich import costs_in_base, rate_lookup
-from shopkpi.operators.rates import distinct_currencies, order_date_bounds
 
 
 def shop_rate_days(shops: DataFrame, rates: DataFrame) -> DataFrame:
@@ -53,18 +52,31 @@ def dropped_orders_audit(orders: DataFrame, shops: DataFrame, costs: DataFrame,
     ).where(F.col("reason").isNotNull())
 
 
+def day_currency_grid(orders: DataFrame, shops: DataFrame) -> DataFrame:
+    """Every calendar day from the first to the last order day, times every distinct
+    currency of the shop list.
+
+    One global aggregate over order days and shop currencies gives the two bounds and the
+    set of codes (partial aggregates combine map-side; the set holds distinct currency
+    texts only), and the grid is exploded from that one row, with no join.
+    """
+    days = orders.select(to_calendar_date("order_date").alias("day"),
+                         F.lit(None).cast("string").alias("code"))
+    codes = shops.select(F.lit(None).cast("date").alias("day"), F.col("currency").alias("code"))
+    scope = days.unionByName(codes).agg(
+        F.min("day").alias("from_date"), F.max("day").alias("to_date"),
+        F.collect_set("code").alias("codes"),
+    )
+    return scope.select(
+        F.explode(F.sequence("from_date", "to_date")).alias("date"), "codes"
+    ).select("date", F.explode("codes").alias("currency"))
+
+
 def rate_gaps_report(orders: DataFrame, shops: DataFrame, rates: DataFrame) -> DataFrame:
     """Per order day (first to last) and shop currency without a usable rate: ``gap`` is
     ``no_date`` (day absent from the rate table), ``not_quoted`` (no row for the
     currency) or ``null_rate``; ``affected_lines`` counts the shop-joined lines."""
-    bounds = order_date_bounds(orders).withColumn("k", F.lit(1))
-    codes = distinct_currencies(shops).agg(F.collect_list("currency").alias("codes")) \
-        .withColumn("k", F.lit(1))
-    # One calendar row per day times one row per currency: both sets are small and
-    # bounded (days of the order range, currencies of the shop list).
-    grid = bounds.join(codes, "k").select(
-        F.explode(F.sequence("from_date", "to_date")).alias("date"), "codes"
-    ).select("date", F.explode("codes").alias("currency"))
+    grid = day_currency_grid(orders, shops)
     rate_days = rates.select("date").distinct().withColumn("has_day", F.lit(True))
     cells = rates.select(
         "date", "currency", F.lit(True).alias("has_row"),
