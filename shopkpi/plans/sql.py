@@ -412,6 +412,25 @@ DAILY_KPIS_LATEST_LINES_SQL = "WITH" + _LATEST_LINES + "," + _ENRICHED.replace(
 SELECT * FROM report
 """
 
+REJECTED_REPLIES_SQL = """
+SELECT response_id, source, status_code,
+       CASE WHEN NOT coalesce(json_valid(payload), false)
+                 OR json_type(CAST(payload AS JSON)) <> 'OBJECT' THEN 'not_json'
+            WHEN json_type(CAST(payload AS JSON) -> '$.quotes') IS DISTINCT FROM 'OBJECT' THEN 'no_quotes'
+            WHEN source <> 'EUR' THEN 'other_base'
+       END AS reason
+FROM rate_responses
+WHERE NOT coalesce(json_valid(payload), false)
+   OR json_type(CAST(payload AS JSON)) <> 'OBJECT'
+   OR json_type(CAST(payload AS JSON) -> '$.quotes') IS DISTINCT FROM 'OBJECT'
+   OR source <> 'EUR'
+"""
+
+# The common table expressions above, for SQL that builds on the rate table or the
+# enriched lines.
+RATE_TABLE_CTES = _RATES
+ENRICHMENT_CTES = _ENRICHED
+
 REFERENCE_SQL = {
     "order_date_bounds": ORDER_DATE_BOUNDS_SQL,
     "distinct_currencies": DISTINCT_CURRENCIES_SQL,
@@ -460,4 +479,5 @@ REFERENCE_SQL = {
     "repeated_order_lines": REPEATED_ORDER_LINES_SQL,
     "latest_order_lines": LATEST_ORDER_LINES_SQL,
     "daily_kpis_latest_lines": DAILY_KPIS_LATEST_LINES_SQL,
+    "rejected_replies": REJECTED_REPLIES_SQL,
 }
