@@ -18,6 +18,7 @@ from shopkpi.functions import to_calendar_date
 from shopkpi.operators import kpis as K
 from shopkpi.operators.rates import rate_table
 from shopkpi.schemas import RATES, REPORT
+from shopkpi.session import work_dir
 from shopkpi.sinks.slices import changed_rows, read_stored, replace_slices
 
 RATE_KEYS = ("date", "currency")
@@ -32,6 +33,7 @@ def upsert_rate_table(spark: SparkSession, table_path: str, replies: DataFrame,
     the new values and ``action`` (``insert`` or ``update``). Stored cells that the
     replies no longer give are kept.
     """
+    work_dir(spark)
     stored = read_stored(spark, table_path, RATES)
     target = rate_table(replies, base).select(*RATES.fieldNames())
     changes = changed_rows(stored, target, RATE_KEYS, "conversion_rate").checkpoint(eager=True)
@@ -65,6 +67,7 @@ def refresh_report(spark: SparkSession, report_path: str, new_lines: DataFrame,
                    rates: DataFrame, base: str = "EUR") -> DataFrame:
     """Replace the slices of the stored report that ``new_lines`` reach by their rows
     over ``all_lines`` (which include the new lines); returns the new rows."""
+    work_dir(spark)
     slices = affected_slices(new_lines, shops, costs, rates, base).checkpoint(eager=True)
     rows = report_slices(all_lines, shops, costs, rates, slices, base)
     return replace_slices(spark, report_path, REPORT, rows, SLICE_KEYS)

@@ -32,12 +32,18 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state: ``spark.checkpoint.dir``.
 
-    On a cluster this must name storage every executor sees; the jobs never fall back
-    to a machine-local folder.
+    When the session names none, the folder ``_shopkpi_work`` under the session's
+    warehouse directory (shared storage on a cluster) is used and set as the checkpoint
+    directory, so ``DataFrame.checkpoint()`` writes there too. The jobs never fall back
+    to a machine-local temporary folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        folder = f"{warehouse.rstrip('/')}/_shopkpi_work"
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

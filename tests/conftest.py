@@ -30,15 +30,21 @@ def spark(scratch_dir):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", os.path.join(scratch_dir, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch_dir, "warehouse"))
         .getOrCreate()
     )
     apply_recommended_conf(session)
+    use_own_checkpoint_dir(session, os.path.join(scratch_dir, "checkpoints"))
     yield session
     session.stop()
 
 
+def use_own_checkpoint_dir(session: SparkSession, folder: str) -> None:
+    """Checkpoint into the test's own folder only when the session names no shared one."""
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(folder)
+
+
 def _data_dir() -> str:
     folder = os.environ.get("TEST_DATA_DIR")
     if not folder:
