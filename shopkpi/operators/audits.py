@@ -84,7 +84,7 @@ def rate_gaps_report(orders: DataFrame, shops: DataFrame, rates: DataFrame) -> D
     )
     gaps = (
         grid.join(F.broadcast(rate_days), "date", "left")
-        .join(F.broadcast(cells), ["date", "currency"], "left")
+        .join(cells, ["date", "currency"], "left")
         .select(
             "date", "currency",
             F.when(F.col("has_day").isNull(), F.lit("no_date"))
