@@ -226,6 +226,20 @@ def order_date_bounds(orders: DataFrame, column: str = "order_date") -> DataFram
     return orders.agg(F.min(day).alias("from_date"), F.max(day).alias("to_date"))
 
 
+def rate_scope(orders: DataFrame, shops: DataFrame, column: str = "order_date") -> DataFrame:
+    """One row ``from_date, to_date, currencies``: ``order_date_bounds`` and
+    ``currency_list`` from a single aggregate over both inputs, so that scoping the rate
+    history costs one job. Partial aggregates combine map-side; the set holds distinct
+    currency texts only."""
+    days = orders.select(to_calendar_date(column).alias("day"),
+                         F.lit(None).cast("string").alias("code"))
+    codes = shops.select(F.lit(None).cast("date").alias("day"), F.col("currency").alias("code"))
+    return days.unionByName(codes).agg(
+        F.min("day").alias("from_date"), F.max("day").alias("to_date"),
+        F.array_join(F.sort_array(F.collect_set("code")), ",").alias("currencies"),
+    )
+
+
 def distinct_currencies(shops: DataFrame) -> DataFrame:
     """Distinct non-null local currencies as written in the shop list."""
     return shops.select("currency").where(F.col("currency").isNotNull()).distinct()

@@ -3,8 +3,8 @@
 Inputs are the shop-list text files, the order and cost workbooks and the stored
 exchange-rate replies. Decoded workbooks are written once to staging tables, so the
 Python decoding runs once and later stages read Parquet. The rate scope (first to last
-order day, and the shops' currency codes) is two one-row aggregates, the only values that
-reach the driver; the quotes are then filtered inside each reply before they are exploded.
+order day, and the shops' currency codes) is one one-row aggregate, the only values that
+reach the driver with the quoted codes; the quotes are then filtered inside each reply before they are exploded.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from shopkpi.sources.workbooks import scan_cost_workbooks, scan_order_workbooks
 def scoped_rates(replies: DataFrame, orders: DataFrame, shops: DataFrame,
                  base: str = "EUR") -> DataFrame:
     """The rate table built from the quotes of the order-day range and shop currencies."""
-    bounds = R.order_date_bounds(orders).first()
-    codes = R.currency_list(shops).first()["currencies"]
+    bounds = R.rate_scope(orders, shops).first()
+    codes = bounds["currencies"]
     if bounds["from_date"] is None:
         # No orders: an empty range selects no quotes, so the rate table is empty too.
         bounds = {"from_date": _dt.date(1970, 1, 2), "to_date": _dt.date(1970, 1, 1)}

@@ -72,3 +72,25 @@ def test_broadcast_only_under_threshold(spark):
 ])
 def test_byte_settings(text, expected):
     assert R._bytes(text) == expected
+
+
+def test_rate_scope_equals_bounds_and_currency_list(spark):
+    orders = spark.createDataFrame(
+        [(dt.datetime(2021, 3, 5, 23, 59),), (dt.datetime(2021, 3, 1, 0, 0),), (None,)],
+        "order_date timestamp",
+    )
+    shops = spark.createDataFrame(
+        [(1, "a.hu", "HUF"), (2, "b.cz", None), (3, "c.cz", "CZK"), (3, "c.cz", "CZK")],
+        "shop_id int, shop_name string, currency string",
+    )
+    scope = R.rate_scope(orders, shops).first()
+    bounds = R.order_date_bounds(orders).first()
+    assert (scope["from_date"], scope["to_date"]) == (bounds["from_date"], bounds["to_date"])
+    assert scope["currencies"] == R.currency_list(shops).first()["currencies"] == "CZK,HUF"
+
+
+def test_rate_scope_empty(spark):
+    orders = spark.createDataFrame([], "order_date timestamp")
+    shops = spark.createDataFrame([], "shop_id int, shop_name string, currency string")
+    scope = R.rate_scope(orders, shops).first()
+    assert scope["from_date"] is None and scope["currencies"] == ""
