@@ -25,13 +25,15 @@ def shop_rate_days(shops: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def dropped_orders_audit(orders: DataFrame, shops: DataFrame, costs: DataFrame,
-                         rates: DataFrame) -> DataFrame:
+                         rates: DataFrame,
+                         ids: tuple[str, ...] = ("order_id", "line_no", "exported_at")) -> DataFrame:
     """Every order line that yields no enriched row, with the first reason it is lost:
-    ``no_shop``, then ``no_rate``, then ``no_cost``. Repeated lines give repeated rows."""
-    lines = orders.select(
-        "order_id", "line_no", "exported_at", "shop_id",
-        to_calendar_date("order_date").alias("date"),
-    )
+    ``no_shop``, then ``no_rate``, then ``no_cost``. Repeated lines give repeated rows.
+
+    ``ids`` are the columns that name a line in the output, before ``shop_id, date,
+    reason``; lines decoded from workbooks are named by file and order id instead.
+    """
+    lines = orders.select(*ids, "shop_id", to_calendar_date("order_date").alias("date"))
     known = shops.where(F.col("shop_id").isNotNull()).select("shop_id").distinct() \
         .withColumn("has_shop", F.lit(True))
     rated = shop_rate_days(shops, rates).withColumn("has_rate", F.lit(True))
@@ -47,9 +49,8 @@ def dropped_orders_audit(orders: DataFrame, shops: DataFrame, costs: DataFrame,
         .when(F.col("has_rate").isNull(), F.lit("no_rate"))
         .when(F.col("has_cost").isNull(), F.lit("no_cost"))
     )
-    return flagged.select(
-        "order_id", "line_no", "exported_at", "shop_id", "date", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    return flagged.select(*ids, "shop_id", "date", reason.alias("reason")) \
+        .where(F.col("reason").isNotNull())
 
 
 def day_currency_grid(orders: DataFrame, shops: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from shopkpi.operators import audits as A
 from shopkpi.operators import kpis as K
 from shopkpi.operators import rates as R
 from shopkpi.sinks.report import publish_report, stage_table
@@ -36,6 +37,30 @@ def scoped_rates(replies: DataFrame, orders: DataFrame, shops: DataFrame,
     return R.rate_table_from_history(history, base)
 
 
+def stage_inputs(shop_files: DataFrame, order_files: DataFrame, cost_files: DataFrame,
+                 staging_dir: str, keep_file_names: bool = False):
+    """Decode the shop list and workbooks once into a new folder under ``staging_dir``;
+    returns ``shops, orders, costs`` read back from the staged Parquet tables."""
+    # A new folder for each run, so a run never touches another run's staged files.
+    staging = f"{staging_dir.rstrip('/')}/{uuid.uuid4().hex}"
+    drop = () if keep_file_names else ("file_name",)
+    shops = stage_table(scan_shops_csv(shop_files).drop("file_name"), f"{staging}/shops", False)
+    orders = stage_table(scan_order_workbooks(order_files).drop(*drop), f"{staging}/orders", False)
+    costs = stage_table(scan_cost_workbooks(cost_files).drop("file_name"), f"{staging}/costs", False)
+    return shops, orders, costs
+
+
+def dropped_file_lines(shop_files: DataFrame, order_files: DataFrame, cost_files: DataFrame,
+                       replies: DataFrame, staging_dir: str, base: str = "EUR") -> DataFrame:
+    """Order rows of the delivered workbooks that ``kpi_report_from_files`` leaves out of
+    the report, named by ``file_name, order_id``, with ``shop_id, date`` and the first
+    reason: ``no_shop``, ``no_rate`` (no rate row for the shop's currency that day, with
+    the rates scoped as the report scopes them) or ``no_cost``."""
+    shops, orders, costs = stage_inputs(shop_files, order_files, cost_files, staging_dir, True)
+    rates = scoped_rates(replies, orders, shops, base)
+    return A.dropped_orders_audit(orders, shops, costs, rates, ids=("file_name", "order_id"))
+
+
 def kpi_report_from_files(shop_files: DataFrame, order_files: DataFrame, cost_files: DataFrame,
                           replies: DataFrame, table_path: str, csv_path: str, staging_dir: str,
                           base: str = "EUR") -> DataFrame:
@@ -44,12 +69,7 @@ def kpi_report_from_files(shop_files: DataFrame, order_files: DataFrame, cost_fi
     A shop-list line with other than three fields, a shop id that is not an integer or a
     cost sheet with more than three columns fails the job before anything is published.
     """
-    # A new folder for each run, so a run never touches another run's staged files.
-    staging = f"{staging_dir.rstrip('/')}/{uuid.uuid4().hex}"
-    shops = stage_table(scan_shops_csv(shop_files).drop("file_name"), f"{staging}/shops", False)
-    orders = stage_table(scan_order_workbooks(order_files).drop("file_name"), f"{staging}/orders",
-                         False)
-    costs = stage_table(scan_cost_workbooks(cost_files).drop("file_name"), f"{staging}/costs", False)
+    shops, orders, costs = stage_inputs(shop_files, order_files, cost_files, staging_dir)
     rates = scoped_rates(replies, orders, shops, base)
     report = K.daily_kpis(orders, shops, costs, rates, base)
     return publish_report(report, table_path, csv_path)
