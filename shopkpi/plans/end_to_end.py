@@ -3,8 +3,9 @@
 Inputs are the shop-list text files, the order and cost workbooks and the stored
 exchange-rate replies. Decoded workbooks are written once to staging tables, so the
 Python decoding runs once and later stages read Parquet. The rate scope (first to last
-order day, and the shops' currency codes) is one one-row aggregate, the only values that
-reach the driver with the quoted codes; the quotes are then filtered inside each reply before they are exploded.
+order day, and the shops' currency codes) comes from one single-row aggregate; it and the
+quoted codes that name the rate columns are the only values that reach the driver. The
+quotes are then filtered inside each reply before they are exploded.
 """
 
 from __future__ import annotations
