@@ -94,3 +94,25 @@ def test_rate_scope_empty(spark):
     shops = spark.createDataFrame([], "shop_id int, shop_name string, currency string")
     scope = R.rate_scope(orders, shops).first()
     assert scope["from_date"] is None and scope["currencies"] == ""
+
+
+def test_rate_join_strategy_follows_the_bound(spark):
+    import fixture_data as fx
+    from shopkpi.operators.enrich import join_orders_rates, join_orders_shops
+
+    def rate_join_broadcast() -> bool:
+        joined = join_orders_rates(join_orders_shops(fx.orders(spark), fx.shops(spark)),
+                                   R.rate_table(fx.replies(spark)))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        # The rate join is the one on date and currency; shops carry no hint of their own.
+        return any(line.lstrip(" :+-").startswith("BroadcastHashJoin [date")
+                   for line in plan.splitlines())
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert not rate_join_broadcast()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+        assert rate_join_broadcast()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
