@@ -30,7 +30,7 @@ HASH_SEED = 42
 SLICE = 1 << 16
 #: Fingerprints drawn to place the vantage points; every fingerprint is then dealt out.
 TREE_SAMPLE = 16_384
-SHARD_ROWS = 20_000
+SHARD_ROWS = 100_000
 MAX_SHARDS = 8_192
 BLOCK_ROWS = 512
 BLOCK_PAIRS = 1 << 22
