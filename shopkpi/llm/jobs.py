@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopkpi.llm import decontaminate, language_id, line_dedup, packing, simhash
+from shopkpi.llm import (
+    chat_repair, decontaminate, fingerprints, language_id, line_dedup, packing, pseudonyms, simhash)
 from shopkpi.tables import read_table
 
 TEXT_END_ID = 2
@@ -22,6 +23,11 @@ def share(doc_id: Column, parts: int) -> Column:
     return F.crc32(doc_id.cast("string")) % parts
 
 
+def repaired_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation with its turns in legal order, as one text for training."""
+    return chat_repair.rendered_conversations(read_table(spark, tables_dir, "conversations"))
+
+
 def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines each document has and loses, and the digest of the text that stays."""
     kept = line_dedup.with_kept_lines(
@@ -36,6 +42,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with personal numbers, dates and addresses replaced by pseudonyms.
+
+    ``key`` is the secret that fixes the pseudonyms: ``$PSEUDONYM_KEY`` if not given. Without
+    either, a public default serves for trials.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymised(docs, key or os.environ.get("PSEUDONYM_KEY", "trial"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into sequences of 4096 tokens, one row per piece.
 
@@ -45,6 +61,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     return packing.packed(read_table(spark, tables_dir, "documents"), vocabulary, TEXT_END_ID)
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint beside those of an edited form and of the next document."""
+    return fingerprints.compare_with_next(read_table(spark, tables_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document; a quarter is held out from learning."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
