@@ -11,8 +11,11 @@ nothing is padded.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 ID_BYTES = 4
 GROUP_TOKENS = 2_000_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_200_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -72,31 +75,50 @@ def pack(lengths: list[int], size: int) -> list[list[Piece]]:
     return whole + [list(take(1 << bit)) for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
-class WordTokenizer:
-    """Token ids of texts, as little-endian 32-bit numbers.
+class WordTokenizer(dict):
+    """Token ids of words and texts, as 32-bit numbers in the machine's (little-endian) order.
 
-    For vocabularies whose tokens never span white space: words are encoded once and kept.
+    For lower-casing byte-level vocabularies whose tokens never span white space or join
+    letters to punctuation. The first ``CACHED_WORDS`` words met are kept.
     """
 
+    #: Words that need no normalizing beyond lower case; they go straight to the merge rules.
+    SIMPLE = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
+
     def __init__(self, vocabulary: str, end_id: int) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.end = end_id.to_bytes(ID_BYTES, "little")
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
-        for text in texts:
-            words = (text or b"").split()
-            new = [w for w in set(words) if w not in self.known]
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            for word, encoded in zip(new, found):
-                self.known[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in encoded.ids)
-            yield b"".join(map(self.known.__getitem__, words)) + self.end
+        self.merge = self.tokenizer.model.tokenize
+        byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+        self.end = self.packed([end_id])
+
+    @staticmethod
+    def packed(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if parts := self.SIMPLE.fullmatch(text.lower()):
+            tokens = self.merge(parts[1].translate(self.spelling))
+            ids = self.packed([t.id for t in tokens + (self.merge(parts[2]) if parts[2] else [])])
+        else:
+            ids = self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: bytes | None) -> bytes:
+        return b"".join(map(self.__getitem__, (text or b"").split())) + self.end
+
+
+@lru_cache(maxsize=1)
+def tokenizer_of(vocabulary: str, end_id: int) -> WordTokenizer:
+    """The process's tokenizer; one task leaves the words it has met to the next."""
+    return WordTokenizer(vocabulary, end_id)
 
 
 def packed(docs: DataFrame, vocabulary_file: str, end_id: int, size: int = 4096) -> DataFrame:
@@ -111,7 +133,7 @@ def packed(docs: DataFrame, vocabulary_file: str, end_id: int, size: int = 4096)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one file of a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(shared.value, end_id)
+        tokenizer = tokenizer_of(shared.value, end_id)
         sequence = TaskContext.get().partitionId() << 36
         ids: list[int | None] = []
         tokens: list[bytes] = []
@@ -132,7 +154,8 @@ def packed(docs: DataFrame, vocabulary_file: str, end_id: int, size: int = 4096)
 
         for batch in batches:
             texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for doc_id, own in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
+                own = tokenizer.encode(text)
                 ids.append(doc_id)
                 tokens.append(own)
                 waiting += len(own) // ID_BYTES

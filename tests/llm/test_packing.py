@@ -47,7 +47,8 @@ def test_ids_equal_those_of_whole_texts(spark):
 
     path = os.path.join(folder, "word_bpe_49k.json")
     texts = [None, "", " ", "It's a test of Straße ΑΣ é ́x", "a\x1cb\x85c d", "<|endoftext|> x<|endoftext|>y",
-             "x" * 5000, "many words here " * 3000, "don't 12345 $$$ 漢字"]
+             "x" * 5000, "many words here " * 3000, "don't 12345 $$$ 漢字",
+             "Élan, ÇA. œuvre Größe. STRASSE, ẞ ÿ÷ naïve.. e\u0301te K\u212a \u0130x <|ENDOFTEXT|> a,b x.", "¡Qué! «où»"]
     rows = [(i, t) for i, t in enumerate(texts)] + [(0, None), (None, "no id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS deal")
     out = packed(docs, path, 2, 256).toPandas()
