@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkpi.llm import (
-    chat_repair, decontaminate, fingerprints, language_id, line_dedup, packing, pseudonyms, simhash)
+    chat_repair, decontaminate, fingerprints, language_id, line_dedup, packing, ppm, pseudonyms,
+    simhash)
 from shopkpi.tables import read_table
 
 TEXT_END_ID = 2
@@ -66,6 +67,14 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fingerprints.compare_with_next(read_table(spark, tables_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document; a fifth is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    learn = F.coalesce(share(F.col("doc_id"), 5) != 1, F.lit(True))
+    return ppm.scored(docs.withColumn("learn", learn)).select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document; a quarter is held out from learning."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")

@@ -96,10 +96,11 @@ def fitting_sample(labelled: DataFrame, per_language: int) -> list[tuple[str, np
                  pa.array([c.astype("<u4").tobytes() for _, c in grams], pa.binary()), batch.column(2)],
                 ["lang", "buckets", "counts", "draw"])
 
-    sizes = labelled.groupBy("lang").count()
+    ids = labelled.select("doc_id", "lang")
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = labelled.join(sizes, "lang").withColumn("draw", draw).where(F.col("draw") * F.col("count") < per_language)
-    rows = drawn.select("lang", "text", F.xxhash64("doc_id").alias("draw")).mapInArrow(
+    drawn = ids.join(ids.groupBy("lang").count(), "lang").where(draw * F.col("count") < per_language)
+    # About per_language ids for each language, so the texts need not move.
+    rows = labelled.join(F.broadcast(drawn.select("doc_id").distinct()), "doc_id").select("lang", "text", F.xxhash64("doc_id").alias("draw")).mapInArrow(
         count, "lang string, buckets binary, counts binary, draw long").toPandas()
     rows = rows.sort_values(["draw", "lang", "buckets"])
     return [(lang, np.frombuffer(a, "<u4").astype(np.int64), np.frombuffer(c, "<u4"))
