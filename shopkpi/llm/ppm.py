@@ -26,6 +26,7 @@ BUCKET_BYTES = 32_000_000
 SLICE = 1 << 21
 END = b"\n"  # words never contain it
 BYTE = np.uint64(8)
+DOC_BITS = np.uint64(64 - 8 * (ORDER + 1))
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -111,13 +112,16 @@ def byte_pairs(docs: DataFrame) -> tuple[np.ndarray, int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros((1 << 16) + 2, np.int64)
         for batch in batches:
-            for text, learn in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("learn").to_pylist()):
-                found[-1] += len(text or b"")
-                if learn:
-                    words = words_of(text)
-                    found[-2] += len(words)
-                    for part in sequences(words, 1):
-                        found[:-2] += np.bincount(part.astype(np.int64), minlength=1 << 16)
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            found[-1] += sum(len(text or b"") for text in texts)
+            learned = [words_of(text) for text, learn in zip(texts, batch.column("learn").to_pylist()) if learn]
+            found[-2] += sum(map(len, learned))
+            # A zero byte begins each text, so the pairs that start with an end are no pairs.
+            data = np.frombuffer(b"\0" + b"\0".join(map(b" ".join, learned)), np.uint8).astype(np.uint16)
+            for start in range(0, len(data) - 1, SLICE):
+                part = data[start:start + SLICE + 1]
+                found[:-2] += np.bincount(part[:-1] << np.uint16(8) | part[1:], minlength=1 << 16)
+        found[END[0] << 8:END[0] + 1 << 8] = 0
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["pair", "n"])
 
@@ -128,27 +132,44 @@ def byte_pairs(docs: DataFrame) -> tuple[np.ndarray, int, int]:
     return found[:-2].reshape(256, 256), int(found[-2]), int(found[-1])
 
 
+class Tally:
+    """Counts sequences a slice at a time."""
+
+    def __init__(self) -> None:
+        self.waiting: list[np.ndarray] = []
+        self.size = 0
+        self.done: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, part: np.ndarray) -> None:
+        self.waiting.append(part)
+        self.size += len(part)
+        if self.size >= SLICE:
+            self.flush()
+
+    def flush(self) -> None:
+        if self.waiting:
+            self.done.append(np.unique(np.concatenate(self.waiting), return_counts=True))
+        self.waiting, self.size = [], 0
+
+
 def _ask(bucket: pa.Table) -> pa.Table:
     """The distinct words and sequences of a bucket, with their counts in documents learned from."""
     words: Counter[bytes] = Counter()
-    new, grams = set(), []
+    other: set[bytes] = set()
+    seen, new = Tally(), Tally()
     for text, learn in zip(bucket.column("text").cast(pa.binary()).to_pylist(), bucket.column("learn").to_pylist()):
         own = words_of(text)
-        words.update(own) if learn else new.update(own)
+        words.update(own) if learn else other.update(own)
         for part in sequences(own, ORDER):
-            grams.append((part, np.full(len(part), learn)))
-        if sum(len(part) for part, _ in grams) > SLICE:
-            grams = [_merged(grams)]
-    keys, counts = _merged(grams)
-    names = [*words, *(w for w in new if w not in words)]
-    seen = np.array([*words.values(), *[0] * (len(names) - len(words))], np.int64)
-    key = np.concatenate([keys.view(np.int64), word_keys(names)])
-    return pa.table({"bucket": np.full(len(key), bucket.column("bucket")[0].as_py()), "key": key,
-                     "n": np.concatenate([counts.astype(np.int64), seen])})
-
-
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    return _counts(np.concatenate([p for p, _ in parts]), np.concatenate([n for _, n in parts]))
+            (seen if learn else new).add(part)
+    seen.flush()
+    new.flush()
+    grams = seen.done + [(keys, np.zeros(len(keys))) for keys, _ in new.done]
+    keys, counts = _counts(*map(np.concatenate, zip(*grams)))
+    other.difference_update(words)
+    key = np.concatenate([keys.view(np.int64), word_keys([*words, *other])])
+    n = np.concatenate([counts.astype(np.int64), np.array([*words.values()], np.int64), np.zeros(len(other), np.int64)])
+    return pa.table({"bucket": np.full(len(key), bucket.column("bucket")[0].as_py()), "key": key, "n": n})
 
 
 def _score(bucket: pa.Table, answers: pa.Table) -> pa.Table:
@@ -160,14 +181,37 @@ def _score(bucket: pa.Table, answers: pa.Table) -> pa.Table:
     grams, lengths = key[first:].view(np.uint64), value[first:]
     texts = bucket.column("text").cast(pa.binary()).to_pylist()
     names = list({w for text in texts for w in words_of(text)})
-    seen = dict(zip(names, _look_up(key[:first], value[:first], word_keys(names))))
+    seen = dict(zip(names, _look_up(key[:first], value[:first], word_keys(names)).tolist()))
+    scores = np.zeros(len(texts))
+    waiting: list[np.ndarray] = []
+    begin = size = 0
+
+    def add_up(end: int) -> None:
+        """Add the code lengths of the waiting sequences to the documents from begin to end."""
+        if waiting:
+            # Sorted lookups stay in the cache; the low bits say whose sequence it is.
+            mixed = np.sort(np.concatenate(waiting))
+            found = lengths[np.searchsorted(grams, mixed >> DOC_BITS)]
+            owner = (mixed & np.uint64((1 << int(DOC_BITS)) - 1)).astype(np.int64)
+            scores[begin:end] += np.bincount(owner, found, end - begin)
+        waiting.clear()
+
     rows = []
-    for text in texts:
+    for i, text in enumerate(texts):
         words = words_of(text)
         counts = np.fromiter(map(seen.__getitem__, words), float, len(words))
-        score = sum(lengths[np.searchsorted(grams, part)].sum() for part in sequences(words, ORDER))
-        rows.append((len(words), int((counts > 0).sum()), float(np.log10(counts + 0.5).sum()), float(score)))
-    n_tokens, n_known, terms, scores = zip(*rows)
+        rows.append((len(words), int(np.count_nonzero(counts)), float(np.log10(counts + 0.5).sum())))
+        for part in sequences(words, ORDER):
+            waiting.append(part << DOC_BITS | np.uint64(i - begin))
+            size += len(part)
+            if size >= SLICE:
+                add_up(i + 1)
+                size = 0
+        if not waiting or i - begin == (1 << int(DOC_BITS)) - 1:
+            add_up(i + 1)
+            begin, size = i + 1, 0
+    add_up(len(texts))
+    n_tokens, n_known, terms = zip(*rows)
     return pa.table({"doc_id": bucket.column("doc_id"), "learn": bucket.column("learn"), "n_tokens": n_tokens,
                      "n_known": n_known, "terms": terms, "score": scores})
 
@@ -187,24 +231,25 @@ def scored(docs: DataFrame) -> DataFrame:
     pairs, train_tokens, size = byte_pairs(docs)
     dealt = docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BUCKET_BYTES)))
     asked = dealt.groupBy("bucket").applyInArrow(_ask, "bucket long, key long, n long").repartition("key")
-    totals = asked.groupBy("key").agg(F.sum("n").alias("n"))
+    # All uses of asked and totals read the same columns, so that Spark makes them only once.
+    totals = asked.groupBy("key").agg(F.sum("n").alias("n"), F.max("bucket").alias("bucket"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The log probability of each sequence and the count of each word."""
         if rows := list(batches):
             table = pa.Table.from_batches(rows)
-            keys = table.column("key").to_numpy()
-            found = log_probabilities(keys.view(np.uint64), table.column("n").to_numpy().astype(float), pairs)
-            yield from pa.table({"key": keys, "value": found}).to_batches(max_chunksize=1 << 16)
+            keys, n = table.column("key").to_numpy(), table.column("n").to_numpy().astype(float)
+            value, grams = n.copy(), keys >= 0
+            value[grams] = log_probabilities(keys[grams].view(np.uint64), n[grams], pairs)
+            yield from pa.table({"key": keys, "value": value}).to_batches(max_chunksize=1 << 16)
 
     # Sequences that share their last two context bytes come together; how many there can be
     # depends on the alphabet, not on the size of the corpus.
-    tries = totals.where("key >= 0").repartition(F.shiftright("key", 8).bitwiseAND(0xFFFF)).select("key", "n")
-    lengths = tries.mapInArrow(predict, "key long, value double")
-    known = totals.where("key < 0").select("key", F.col("n").cast("double").alias("value"))
-    answers = asked.select("bucket", "key").join(lengths.union(known), "key")
+    values = totals.repartition(F.shiftright("key", 8).bitwiseAND(0xFFFF)).mapInArrow(predict, "key long, value double")
+    answers = asked.join(values, "key")
     found = dealt.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(
         _score, "doc_id long, learn boolean, n_tokens long, n_known long, terms double, score double")
-    distinct = totals.where("key < 0 AND n > 0").agg(F.count("*")).scalar()
+    distinct = totals.agg(F.count_if((F.col("key") < 0) & (F.col("n") > 0) & (F.col("bucket") >= 0))).scalar()
     return found.select(
         "doc_id", "learn", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("terms") - F.col("n_tokens") * F.log10(train_tokens + 0.5 * (distinct + 1))).alias("base_score"), "score")

@@ -45,8 +45,8 @@ def joined(text):
     return b" ".join(words_of((text or "").encode()))
 
 
-def invented(draw, n, longest=3):
-    return " ".join("".join(draw.choices(["ka", "lo", "mi", "Tu", "é"], k=draw.randint(1, longest))) for _ in range(n))
+def invented(draw, n):
+    return " ".join("".join(draw.choices(["ka", "lo", "mi", "Tu", "é"], k=draw.randint(1, 3))) for _ in range(n))
 
 
 def test_probabilities_of_all_next_bytes_add_up():
@@ -79,7 +79,9 @@ def test_scores_match_plain_model(spark):
 
 def test_held_out_text_is_predicted_and_empty_tables(spark):
     draw = random.Random(2)
-    rows = [(i, invented(draw, 80, 7), i % 2 == 0) for i in range(200)]
+    # Each word tells which one follows, which word frequencies do not know.
+    cycle = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(40)]
+    rows = [(i, " ".join(cycle[(i + j) % 40] for j in range(60)), i % 2 == 0) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
     held = scored(docs).where("NOT learn").selectExpr("sum(score)", "sum(base_score)", "count(*)").first()
     assert held[0] > held[1] and held[2] == 100
