@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopkpi.llm import (
     chat_repair, decontaminate, fingerprints, language_id, line_dedup, packing, ppm, pseudonyms,
-    simhash)
+    repeated_text, simhash)
 from shopkpi.tables import read_table
 
 TEXT_END_ID = 2
@@ -43,6 +43,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that occur more than once."""
+    kept = repeated_text.without_repeats(read_table(spark, tables_dir, "documents"), 200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """Every document with personal numbers, dates and addresses replaced by pseudonyms.
 

@@ -230,8 +230,9 @@ def scored(docs: DataFrame) -> DataFrame:
                        F.coalesce("learn", F.lit(False)).alias("learn"))
     pairs, train_tokens, size = byte_pairs(docs)
     dealt = docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BUCKET_BYTES)))
-    asked = dealt.groupBy("bucket").applyInArrow(_ask, "bucket long, key long, n long").repartition("key")
-    # All uses of asked and totals read the same columns, so that Spark makes them only once.
+    asked = dealt.groupBy("bucket").applyInArrow(_ask, "bucket long, key long, n long")
+    # All uses of these read the same rows and columns, so that Spark makes and moves them once.
+    asked = asked.where("key IS NOT NULL").repartition("key")
     totals = asked.groupBy("key").agg(F.sum("n").alias("n"), F.max("bucket").alias("bucket"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
