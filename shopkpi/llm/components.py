@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,15 @@ def settled(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """The frame written as a new table in the shared checkpoint folder: for results too large
+    for the plain rows of a checkpoint."""
+    spark = frame.sparkSession
+    path = f"{work_dir(spark)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _lowest_neighbour(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("low"))
 

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopkpi.llm.components import stored
+
 ANCHOR = 48
 SLICE = 1 << 18
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -132,15 +134,17 @@ def without_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     found = docs.select("doc", "text").mapInArrow(find_runs, "doc long, first int, last int, anchor long, whole long")
-    kinds = found.groupBy("anchor", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "first", "last")).alias("one"))
-    repeated = found.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
-    # Anchors with several kinds of runs: their strings are compared one by one.
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    edges = kinds.join(mixed, "anchor", "left_semi").select("one.*", "anchor").groupBy("doc").agg(
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
+    # Most anchors occur once; only runs whose anchor occurs again go on.
+    again = anchors.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"))
+    found = stored(found.join(again, "anchor"))
+    several = found.groupBy("anchor", "whole").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = found.join(several, ["anchor", "whole"], "left_semi")
+    # Anchors with several kinds of runs: the strings of one run of each kind are compared.
+    edges = found.where("mixed").dropDuplicates(["anchor", "whole"]).groupBy("doc").agg(
         F.collect_list(F.struct("first", "last", "anchor")).alias("edges"))
-    strings = docs.join(edges, "doc", "left").select("doc", "text", "edges").mapInArrow(
-        hash_strings, "doc long, first int, anchor long, string long")
+    strings = stored(docs.join(edges, "doc").select("doc", "text", "edges").mapInArrow(
+        hash_strings, "doc long, first int, anchor long, string long"))
     twice = strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     single = strings.join(twice, ["anchor", "string"], "left_semi").select("doc", "first", F.col("first").alias("last"))
     spans = repeated.select("doc", "first", "last").union(single).groupBy("doc").agg(
