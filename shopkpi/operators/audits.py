@@ -13,12 +13,11 @@ from shopkpi.functions import normalize_currency_label, to_calendar_date
 from shopkpi.operators.enrich import costs_in_base, rate_lookup
 
 
-def shop_rate_days(shops: DataFrame, rates: DataFrame) -> DataFrame:
-    """Distinct ``shop_id, date`` pairs where some shops row's currency has a rate row."""
+def rated_shop_days(days: DataFrame, shops: DataFrame, rates: DataFrame) -> DataFrame:
+    """Those of the ``shop_id, date`` pairs on which some shops row's currency has a rate row."""
     return (
-        shops.where(F.col("shop_id").isNotNull())
-        .select("shop_id", "currency")
-        .join(rate_lookup(rates), "currency", "inner")
+        days.join(shops.select("shop_id", "currency"), "shop_id", "inner")
+        .join(rate_lookup(rates).select("date", "currency"), ["date", "currency"], "left_semi")
         .select("shop_id", "date")
         .distinct()
     )
@@ -36,7 +35,8 @@ def dropped_orders_audit(orders: DataFrame, shops: DataFrame, costs: DataFrame,
     lines = orders.select(*ids, "shop_id", to_calendar_date("order_date").alias("date"))
     known = shops.where(F.col("shop_id").isNotNull()).select("shop_id").distinct() \
         .withColumn("has_shop", F.lit(True))
-    rated = shop_rate_days(shops, rates).withColumn("has_rate", F.lit(True))
+    days = lines.select("shop_id", "date").distinct()
+    rated = rated_shop_days(days, shops, rates).withColumn("has_rate", F.lit(True))
     costed = costs.select("date", "shop_id").distinct().withColumn("has_cost", F.lit(True))
     # Both shop-day flags in one table, so the lines take one join on date and shop.
     day_flags = rated.join(costed, ["shop_id", "date"], "full")
@@ -160,7 +160,7 @@ def unused_ad_spend(orders: DataFrame, shops: DataFrame, costs: DataFrame,
         .select(to_calendar_date("order_date").alias("date"), "shop_id")
         .distinct()
     )
-    active = order_days.join(shop_rate_days(shops, rates), ["shop_id", "date"], "left_semi")
+    active = rated_shop_days(order_days, shops, rates)
     return costs_in_base(costs, shops, rates).join(
         active, ["date", "shop_id"], "left_anti"
     ).select("date", "shop_id", "country", "adv_cost_local_currency", "adv_cost_eur")

@@ -139,8 +139,13 @@ def enrich_orders(orders: DataFrame, shops: DataFrame, costs: DataFrame, rates:
     shop_id`` with ``shop_days``; adaptive execution splits the partitions of a very large
     shop's days.
     """
+    return enrich_lines(orders, shop_days(shops, costs, rates), base)
+
+
+def enrich_lines(orders: DataFrame, days: DataFrame, base: str = "EUR") -> DataFrame:
+    """``enrich_orders`` from a ready ``shop_days`` table."""
     lines = orders.drop("year", "month", "day").withColumn("date", to_calendar_date("order_date"))
-    joined = lines.join(shop_days(shops, costs, rates), ["date", "shop_id"], "inner")
+    joined = lines.join(days, ["date", "shop_id"], "inner")
     converted = convert_discounts(label_orders(joined), base).withColumn(
         "total_revenue", net_revenue("revenue_before_discount", "discount_eur")
     )

@@ -1,21 +1,16 @@
 """Daily KPIs per country and product category.
 
 The report needs, per day, country and category, the sum of net revenue and the largest
-rate, and per day and country the revenue total and the largest shop ad cost. Two things
-make the plan cheap at scale:
-
-* Order lines are aggregated map-side to (day, shop, category, cleaned label) *before*
-  any join. Net revenue is linear in gross and discount, and a non-base discount is
-  divided by one rate per shop-day, so the per-line sum equals gross + discount / rate
-  over the group. Only partial aggregates are shuffled; the largest table is never
-  shuffled whole, and a hot shop collapses in the map-side combine.
+rate, and per day and country the revenue total and the largest shop ad cost:
+
 * Shops, rates and costs are first joined into one table per shop-day, currency and
   country (the number of shops-row and cost-row pairs, the rate and the largest
-  converted cost), so the partial sums need one join on (day, shop), and the line
+  converted cost), so the order lines need one join on (day, shop), and the line
   multiplicity caused by repeated rows becomes a multiplication.
+* Net revenue is worked out per line and summed map-side by day, country and category, so
+  only sums leave a task. A discount that cancels a line's revenue gives exactly zero.
 
-The day-country totals come from a window over the category groups, after a single
-shuffle on (date, country) that also serves the category aggregation.
+The day-country totals come from a window over the category groups.
 
 Kept on purpose: a country's cost is the **largest** cost over its shops with orders that
 day, never a sum; lines with no category count in the country total but get no row, so
@@ -30,6 +25,8 @@ from pyspark.sql import functions as F
 from shopkpi.functions import (
     category_revenue_share,
     cost_revenue_ratio,
+    discount_to_base,
+    net_revenue,
     normalize_currency_label,
     resolve_local_currency,
     round_half_even,
@@ -44,70 +41,42 @@ MEASURES = (
 )
 
 
-def line_partials(orders: DataFrame) -> DataFrame:
-    """Order lines summed per day, shop, category and cleaned label.
+def shop_day_pairs(shops: DataFrame, costs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per shop-day, shop currency and country: the day's rate, over how many (shops row, cost
+    row) ``pairs`` each line is repeated, and the largest converted cost.
 
-    ``gross`` and ``disc`` sum only lines where both are present, as a null in either
-    nulls the line's revenue; ``valid`` counts those lines.
+    Identical shops rows fall into one group and raise its pair count, so every multiplicity
+    of the per-line join is kept.
     """
-    both = F.col("revenue_before_discount").isNotNull() & F.col("discount").isNotNull()
-    return (
-        orders.where(F.col("shop_id").isNotNull())
-        .select(
-            to_calendar_date("order_date").alias("date"),
-            "shop_id",
-            "product_category",
-            normalize_currency_label("discount_currency").alias("clean_label"),
-            F.when(both, F.col("revenue_before_discount")).alias("gross"),
-            F.when(both, F.col("discount")).alias("disc"),
-        )
-        .groupBy("date", "shop_id", "product_category", "clean_label")
-        .agg(F.sum("gross").alias("gross"), F.sum("disc").alias("disc"),
-             F.count("gross").alias("valid"))
-    )
+    return E.shop_days(shops, costs, rates).groupBy(
+        "date", "shop_id", "currency", "country", "conversion_rate"
+    ).agg(F.count(F.lit(1)).alias("pairs"), F.max("adv_cost_eur").alias("adv_cost_eur"))
 
 
 def category_day_groups(orders: DataFrame, shops: DataFrame, costs: DataFrame,
                         rates: DataFrame, base: str = "EUR") -> DataFrame:
     """Unrounded groups per ``date, country, product_category``, null keys kept:
-    ``revenue`` (null when no line has a revenue), ``rate`` and ``cost`` maxima.
-
-    The result is hash-partitioned on ``date, country``, ready for day-country windows.
-    """
-    return groups_from_partials(line_partials(orders), shops, costs, rates, base)
+    ``revenue`` (null when no line has a revenue), ``rate`` and ``cost`` maxima."""
+    return groups_from_lines(orders, shop_day_pairs(shops, costs, rates), base)
 
 
-def groups_from_partials(partials: DataFrame, shops: DataFrame, costs: DataFrame,
-                         rates: DataFrame, base: str = "EUR") -> DataFrame:
-    """``category_day_groups`` from rows shaped like ``line_partials``' output, such as a
-    running aggregate kept by a stream.
-
-    The partial sums meet one shop-day table on ``date, shop_id``: per shop-day, shop
-    currency and country, the day's rate, how many (shops row, cost row) pairs each line
-    is repeated over, and the largest converted cost. Identical shops rows fall into one
-    group and raise its pair count, so every multiplicity of the per-line join is kept.
-    """
-    per_shop_day = E.shop_days(shops, costs, rates).groupBy(
-        "date", "shop_id", "currency", "country", "conversion_rate"
-    ).agg(F.count(F.lit(1)).alias("pairs"), F.max("adv_cost_eur").alias("adv_cost_eur"))
-    joined = partials.join(per_shop_day, ["date", "shop_id"], "inner").withColumn(
-        "label", resolve_local_currency("clean_label", "currency")
+def groups_from_lines(orders: DataFrame, pairs: DataFrame, base: str = "EUR") -> DataFrame:
+    """``category_day_groups`` from order lines, also streamed ones, and ``shop_day_pairs``."""
+    lines = orders.select(
+        to_calendar_date("order_date").alias("date"), "shop_id", "product_category",
+        normalize_currency_label("discount_currency").alias("clean_label"),
+        "revenue_before_discount", "discount",
     )
-    converted = F.when(F.col("label") == F.lit(base), F.col("disc")).otherwise(
-        F.try_divide(F.col("disc"), F.col("conversion_rate"))
+    joined = lines.join(pairs, ["date", "shop_id"], "inner").withColumn(
+        "label", resolve_local_currency("clean_label", "currency")
     )
-    revenue = F.when(F.col("valid") > 0, F.col("gross") + converted)
+    revenue = net_revenue(
+        "revenue_before_discount", discount_to_base("discount", "label", "conversion_rate", base))
     return (
-        joined.select(
-            "date", "country", "product_category",
-            (revenue * F.col("pairs")).alias("revenue"),
-            F.col("conversion_rate").alias("rate"),
-            F.col("adv_cost_eur").alias("cost"),
-        )
-        .repartition("date", "country")
+        joined.withColumn("line_revenue", revenue * F.col("pairs"))
         .groupBy("date", "country", "product_category")
-        .agg(F.sum("revenue").alias("revenue"), F.max("rate").alias("rate"),
-             F.max("cost").alias("cost"))
+        .agg(F.sum("line_revenue").alias("revenue"), F.max("conversion_rate").alias("rate"),
+             F.max("adv_cost_eur").alias("cost"))
     )
 
 
@@ -143,7 +112,7 @@ def daily_category_revenue(groups: DataFrame) -> DataFrame:
 def join_category_totals(groups: DataFrame) -> DataFrame:
     """Category rows with their day-country total revenue and top ad cost, unrounded.
 
-    A window over the already co-partitioned groups replaces a join back of the totals;
+    A window over the groups replaces a join back of the totals;
     null categories count in the totals and are dropped only afterwards.
     """
     w = _day_country()

@@ -26,10 +26,16 @@ DATE_FORMAT = "yyyy-MM-dd"
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
-    """Parse each payload; adds ``quotes`` (null when absent) and ``is_json``."""
+    """Parse each payload; adds ``quotes`` (null when absent) and ``is_json``.
+
+    The parser reads the first value of a text and ignores what follows. Wrapped in brackets,
+    a reply must be one whole value: cut-off, doubled or trailing text makes it no JSON.
+    """
+    whole = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
+    is_json = F.coalesce(F.json_array_length(whole) == 1, F.lit(False)) & F.json_object_keys("payload").isNotNull()
     return replies.withColumns({
-        "quotes": F.from_json("payload", QUOTES_SCHEMA)["quotes"],
-        "is_json": F.json_object_keys("payload").isNotNull(),
+        "quotes": F.when(is_json, F.from_json("payload", QUOTES_SCHEMA)["quotes"]),
+        "is_json": is_json,
     })
 
 

@@ -11,6 +11,8 @@ touches (``sinks.slices``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,14 +54,18 @@ def report_slices(lines: DataFrame, shops: DataFrame, costs: DataFrame, rates: D
                   slices: DataFrame, base: str = "EUR") -> DataFrame:
     """The daily report rows of the given ``date, country`` slices.
 
-    Only lines of the slices' dates are read into the aggregation; the slices are at most
-    one row per calendar day and two-letter country code, so they are broadcast.
+    Lines and costs are read from the first to the last day of the slices only; of these,
+    lines on the slices' days are aggregated.
     """
-    dates = F.broadcast(slices.select("date").distinct())
-    dated = lines.join(dates.withColumnRenamed("date", "_day"),
-                       to_calendar_date("order_date") == F.col("_day"), "left_semi")
-    report = K.daily_kpis(dated, shops, costs, rates, base)
-    return report.join(F.broadcast(slices), list(SLICE_KEYS), "left_semi")
+    first, last = slices.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        first, last = dt.date.max, dt.date.min + dt.timedelta(1)
+    ordered = F.col("order_date")
+    near = lines.where((ordered >= F.lit(first)) & (ordered < F.lit(last + dt.timedelta(1))))
+    dated = near.join(slices.select(F.col("date").alias("_day")).distinct(),
+                      to_calendar_date("order_date") == F.col("_day"), "left_semi")
+    report = K.daily_kpis(dated, shops, costs.where(F.col("date").between(first, last)), rates, base)
+    return report.join(slices, list(SLICE_KEYS), "left_semi")
 
 
 def refresh_report(spark: SparkSession, report_path: str, new_lines: DataFrame,

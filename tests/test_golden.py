@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 import fixture_data as fx
+from shopkpi.operators import audits as A
 from shopkpi.operators import enrich as E
 from shopkpi.operators import kpis as K
 from shopkpi.operators import rates as R
@@ -83,3 +84,36 @@ def test_latest_order_lines_keep_the_last_export(spark):
     assert latest == {1: 100.0, 2: 99.0}
     repeats = {r.order_id: (r.rows, r.kind) for r in X.repeated_order_lines(lines).collect()}
     assert repeats == {1: (2, "copy"), 2: (2, "correction")}
+
+
+def test_discounts_that_cancel_revenue_give_no_ratio_and_no_share(spark):
+    # Three lines of 0.1 EUR, each with a discount of exactly 0.1 EUR in HUF (rate 320).
+    rows = [(i, "2021-03-02 10:00:00", 2, "Audio", 0.1, -32.0, "HUF") for i in (1, 2, 3)]
+    _, shops, costs, rates = _inputs(spark)
+    row = K.daily_kpis(fx.orders(spark, rows), shops, costs, rates).first()
+    assert (row.total_revenue, row.crr, row.revenue_share_per_category_after_discount) == (0.0, None, None)
+
+
+def test_line_sums_are_formed_before_they_are_shuffled(spark):
+    plan = K.category_day_groups(*_inputs(spark))._jdf.queryExecution().executedPlan().toString()
+    final, partial = plan.index("functions=[sum(line_revenue"), plan.index("functions=[partial_sum(line_revenue")
+    assert "Exchange hashpartitioning(date" in plan[final:partial]
+
+
+def test_only_replies_that_are_json_as_a_whole_give_rates(spark):
+    # Deliberately damaged replies: stray text, two values, cut off, an error page, no text.
+    bad = [fx.REPLY + " stray", fx.REPLY + "," + fx.REPLY, fx.REPLY[:-1], "<html></html>", "", None]
+    replies = fx.replies(spark, [fx.REPLY, f" {fx.REPLY}\n", *bad])
+    assert {r.response_id for r in R.extract_quotes(replies).collect()} == {1, 2}
+    rejected = {r.response_id: r.reason for r in R.rejected_replies(replies).collect()}
+    assert rejected == {i: "not_json" for i in range(3, 9)}
+
+
+def test_audits_of_a_few_lines(spark):
+    _, shops, costs, rates = _inputs(spark)
+    dropped = A.dropped_orders_audit(fx.orders(spark), shops, costs, rates, ids=("order_id",)).collect()
+    assert {r.order_id: r.reason for r in dropped} == {10: "no_rate", 11: "no_shop", 12: "no_cost", 16: "no_rate"}
+    # Only shop 5 has a cost but no order on 2 March, and shop 6's currency has no rate;
+    # 3 March has no rates at all.
+    unused = A.unused_ad_spend(fx.orders(spark), shops, costs, rates).collect()
+    assert {(r.date.day, r.shop_id) for r in unused} == {(2, 5), (1, 6), (3, 1)}

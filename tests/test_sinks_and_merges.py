@@ -6,7 +6,9 @@ import csv
 import datetime as dt
 import glob
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 import fixture_data as fx
@@ -17,6 +19,7 @@ from shopkpi.operators import rates as R
 from shopkpi.plans import inputs, merges
 from shopkpi.plans.sql import DAILY_KPIS_SQL, ENRICH_ORDERS_SQL
 from shopkpi.schemas import RATES, REPORT
+from shopkpi.sinks import slices
 from shopkpi.sinks.report import publish_report
 from shopkpi.sinks.slices import read_stored, write_partitioned
 from shopkpi.streaming import orders as S
@@ -105,3 +108,40 @@ def test_streams_resume_without_double_counting(spark, fresh_dir, tables_small):
         lines, shops, costs, rates).columns)
     assert_same_rows(enriched, ENRICH_ORDERS_SQL, tables_small)
     assert_same_rows(read_stored(spark, f"{fresh_dir}/report", REPORT), DAILY_KPIS_SQL, tables_small)
+
+
+def _slice_table(spark, fresh_dir):
+    """A table with two currencies on one day, and a merge that changes one of them."""
+    path = f"{fresh_dir}/table"
+    row = lambda currency, rate: (dt.date(2021, 3, 1), currency, rate, "EUR")
+    write_partitioned(spark.createDataFrame([row("HUF", 1.0), row("CZK", 2.0)], RATES), path)
+    return path, spark.createDataFrame([row("HUF", 9.0)], RATES)
+
+
+def test_merge_stopped_between_removal_and_move_loses_no_row(spark, fresh_dir, monkeypatch):
+    path, change = _slice_table(spark, fresh_dir)
+
+    def stop(spark, merge, path, schema, grain):
+        shutil.rmtree(f"{path}/{grain}=2021-03")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(slices, "_apply", stop)
+        slices.replace_slices(spark, path, RATES, change, ("date", "currency"))
+    for _ in range(2):
+        slices.replace_slices(spark, path, RATES, change, ("date", "currency"))
+        assert {(r.currency, r.conversion_rate) for r in read_stored(spark, path, RATES).collect()} == {
+            ("HUF", 9.0), ("CZK", 2.0)}
+
+
+def test_finished_merge_leaves_nothing_behind(spark, fresh_dir):
+    path, change = _slice_table(spark, fresh_dir)
+    slices.replace_slices(spark, path, RATES, change, ("date", "currency"))
+    assert os.listdir(f"{path}_merges") == []
+
+
+def test_merge_reads_only_touched_partitions(spark, fresh_dir):
+    path, _ = _slice_table(spark, fresh_dir)
+    stored = slices.stored_parts(spark, path, RATES, ["2021-03"], "month")
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and "2021-03" in plan.split("PartitionFilters:")[1]
