@@ -34,6 +34,7 @@ from shopkpi.functions import (
 )
 from shopkpi.operators import enrich as E
 from shopkpi.schemas import REPORT_COLUMNS
+from shopkpi.session import work_dir
 
 MEASURES = (
     "total_revenue_by_category", "exchange_rate", "total_revenue", "crr",
@@ -176,8 +177,11 @@ def report_order(report: DataFrame) -> DataFrame:
     """The report with ``position``: the 1-based rank by date, country and category.
 
     Ranks are computed per day and offset by the row counts of the earlier days, so no
-    single task sorts the whole report; the per-day counts are one row per calendar day.
+    single task sorts the whole report; the per-day counts are one row per calendar day. The
+    report is stored once for both.
     """
+    work_dir(report.sparkSession)
+    report = report.checkpoint()
     per_day = report.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
     offsets = per_day.select(
         "date",
@@ -185,7 +189,7 @@ def report_order(report: DataFrame) -> DataFrame:
     )
     in_day = Window.partitionBy("date").orderBy("country", "product_category")
     return report.withColumn("rank_in_day", F.row_number().over(in_day)).join(
-        F.broadcast(offsets), "date"
+        offsets, "date"
     ).select(
         (F.col("offset") + F.col("rank_in_day")).cast("long").alias("position"),
         *report.columns,

@@ -13,14 +13,16 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shopkpi.operators import audits as A
 from shopkpi.operators import kpis as K
 from shopkpi.operators import rates as R
 from shopkpi.sinks.report import publish_report, stage_table
-from shopkpi.sources.shop_lists import scan_shops_csv
+from shopkpi.sources.rate_replies import reply_files
+from shopkpi.sources.shop_lists import scan_shops_csv, shop_list_files
 from shopkpi.sources.workbooks import scan_cost_workbooks, scan_order_workbooks
+from shopkpi.tables import without_nan
 
 
 def scoped_rates(replies: DataFrame, orders: DataFrame, shops: DataFrame,
@@ -74,3 +76,17 @@ def kpi_report_from_files(shop_files: DataFrame, order_files: DataFrame, cost_fi
     rates = scoped_rates(replies, orders, shops, base)
     report = K.daily_kpis(orders, shops, costs, rates, base)
     return publish_report(report, table_path, csv_path)
+
+
+def kpi_report_from_folders(spark: SparkSession, shops_dir: str, replies_dir: str, orders_dir: str,
+                            costs_dir: str, table_path: str, csv_path: str, base: str = "EUR") -> DataFrame:
+    """The report from folder paths alone; publishes it and returns the stored rows.
+
+    The folders hold shop lists as text, rate replies (see ``sources.rate_replies``), and
+    order and cost exports as Parquet, in which NaN counts as a missing number. A malformed
+    shop line fails the job before anything is published.
+    """
+    shops = scan_shops_csv(shop_list_files(spark, shops_dir)).drop("file_name")
+    orders, costs = (without_nan(spark.read.parquet(folder)) for folder in (orders_dir, costs_dir))
+    report = K.daily_kpis(orders, shops, costs, R.rate_table(reply_files(spark, replies_dir), base), base)
+    return publish_report(report, table_path, csv_path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopkpi.operators.rates import rate_table
-from shopkpi.tables import read_table
+from shopkpi.tables import read_table, without_nan
 
 
 def shops(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -13,11 +13,11 @@ def shops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "order_lines")
+    return without_nan(read_table(spark, tables_dir, "order_lines"))
 
 
 def ad_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ad_costs")
+    return without_nan(read_table(spark, tables_dir, "ad_costs"))
 
 
 def rate_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

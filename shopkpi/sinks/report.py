@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopkpi.schemas import REPORT
+from shopkpi.session import work_dir
 
 REPORT_KEYS = ("date", "country", "product_category")
 
@@ -52,8 +53,11 @@ def write_sorted_csv(df: DataFrame, path: str, keys: Sequence[str] = REPORT_KEYS
 def publish_report(report: DataFrame, table_path: str, csv_path: str) -> DataFrame:
     """Replace the stored report and its CSV copy; return the report read back.
 
-    The report is computed once, into the table; the copy is written from the table.
+    The report is computed once, before the stored one is touched: if that fails, the earlier
+    report stays. The copy is written from the table.
     """
-    stored = stage_table(report.select(*REPORT.fieldNames()), table_path)
+    work_dir(report.sparkSession)
+    ready = report.select(*REPORT.fieldNames()).checkpoint()
+    stored = stage_table(ready, table_path)
     write_sorted_csv(stored, csv_path)
     return stored
