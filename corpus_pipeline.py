@@ -34,10 +34,11 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near copies."""
+    """Keep the smallest ``doc_id`` of each group of near copies; documents without one stay."""
     groups = simhash.near_duplicates(docs, width=3, max_bits=3)
     first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
+    kept = docs.join(first, docs["doc_id"] == first["first_id"], "left_semi")
+    return kept.union(docs.where(docs["doc_id"].isNull()))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
