@@ -6,15 +6,19 @@ into short runs with a common anchor, and equal strings always have equal anchor
 
 1. Runs that occur twice as a whole repeat with all their strings. This settles the inside of
    every repeated passage.
-2. Other runs whose anchor occurs elsewhere, at the edges of passages, are compared string by
-   string, with one run of each kind from step 1 beside them.
-
-Only hashes and positions are grouped, and always with sums formed before they are moved, so
-neither long texts nor passages with very many copies gather in one task.
+2. Other runs whose anchor occurs elsewhere, at the edges of passages, go to shards by anchor,
+   with one run of each kind from step 1 beside them. A shard sorts all suffixes of its runs by
+   external induced sorting; equal strings are then neighbours.
+
+All copies of a string meet in one shard, wherever they come from, so shards are sorted
+independently and the result is that of one order of the whole corpus. Runs of anchors with very
+many occurrences, such as common lines, are cut into shorter ones and dealt out by most of the
+string instead of the anchor.
 """
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopkpi.llm.components import stored
+from shopkpi.llm.suffix_order import HELD, scratch, suffix_order
 
 ANCHOR = 48
 SLICE = 1 << 18
+#: Anchors with more occurrences have their runs cut into so many parts.
+BUSY, PARTS = 500, 8
 BASE = 0x9E3779B97F4A7C15 | 1
 LOW = np.uint64((1 << 32) - 1)
 
@@ -81,6 +88,31 @@ def _bytes(text: pa.Array) -> Iterator[np.ndarray]:
     return (np.frombuffer(t or b"", np.uint8) for t in text.cast(pa.binary()).to_pylist())
 
 
+def run_parts(piece: np.ndarray, last: int, anchor: int, size: int) -> Iterator[tuple[int, int, int]]:
+    """``first, last, key``: a run cut by distance from its anchor, and a hash of the bytes that
+    all strings of such a part have in common. ``piece`` begins where the run does."""
+    at = last + int((string_hashes(piece[last:], ANCHOR).view(np.int64) == anchor).argmax())
+    step = -(-(size - ANCHOR + 1) // PARTS)
+    shared = string_hashes(piece, size - step + 1).view(np.int64)
+    for part in range((at - last) // step, at // step + 1):
+        end = at - part * step
+        yield max(0, end - step + 1), min(last, end), int(shared[end])
+
+
+def repeated_starts(text: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Marks of the starts whose string of ``size`` bytes is that of another start."""
+    words = np.ndarray(len(text) - 7, np.uint64, text, strides=(1,))
+    repeated, last = scratch(len(text), bool), np.zeros(0, np.int64)
+    for part in suffix_order(text, 256):
+        part = np.r_[last, part[starts[part]]]
+        same = np.arange(len(part) - 1)
+        for k in (*range(0, size - 8, 8), size - 8):
+            same = same[words[part[same] + k] == words[part[same + 1] + k]]
+        repeated[part[same]] = repeated[part[same + 1]] = True
+        last = part[-1:]
+    return repeated
+
+
 def _spans_removed(data: np.ndarray, spans: list[dict], size: int) -> tuple[bytes, int]:
     """What is left without the strings that start in the spans, and the number of gaps."""
     edges = np.zeros(len(data) + 1, np.int64)
@@ -97,7 +129,7 @@ def without_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
     starts anywhere else, in the same or another document, is removed; overlaps count, and all
     copies go. ``kept`` holds the remaining bytes, which may cut characters. Null texts are
     empty; shorter texts stay whole; a repeated row repeats its text; other columns are
-    ignored. Strings are told apart by 64-bit hashes of themselves and of their anchors.
+    ignored. Runs and anchors are told apart by 64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn(
         "doc", F.xxhash64("doc_id", "text"))
@@ -111,18 +143,50 @@ def without_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
                          pa.array(last.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
                         ["doc", "first", "last", "anchor", "whole"])
 
-    def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, (data, edges) in enumerate(zip(_bytes(batch.column("text")), batch.column("edges").to_pylist())):
-                if not edges:
-                    continue
-                found = [string_hashes(data[e["first"]:e["last"] + size], size) for e in edges]
-                counts = [len(f) for f in found]
-                starts = np.concatenate([np.arange(e["first"], e["last"] + 1, dtype=np.int32) for e in edges])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), batch.column("doc")[i].as_py())), pa.array(starts),
-                     pa.array(np.repeat(np.array([e["anchor"] for e in edges]), counts)),
-                     pa.array(np.concatenate(found).view(np.int64))], ["doc", "first", "anchor", "string"])
+                rows = []
+                for e in edges:
+                    piece = data[e["first"]:e["last"] + size]
+                    parts = [(0, e["last"] - e["first"], e["anchor"])]
+                    if e["busy"]:
+                        parts = run_parts(piece, e["last"] - e["first"], e["anchor"], size)
+                    rows += [(e["first"] + a, key, piece[a:b + size].tobytes()) for a, b, key in parts]
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(rows), batch.column("doc")[i].as_py())),
+                         *map(pa.array, zip(*rows), (pa.int32(), pa.int64(), pa.binary()))], ["doc", "first", "key", "piece"])
+
+    def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, firsts, lengths = [], [], []
+        with tempfile.SpooledTemporaryFile(HELD) as file:
+            for batch in batches:
+                docs.append(batch.column("doc").to_numpy())
+                firsts.append(batch.column("first").to_numpy())
+                pieces = batch.column("piece").to_pylist()
+                lengths.append(np.array([len(p) for p in pieces], np.int64))
+                # 0 ends the text and 1 each piece; no byte of UTF-8 is over 253.
+                file.write((np.frombuffer(b"\xff".join([*pieces, b""]), np.uint8) + np.uint8(2)).tobytes())
+            if not file.tell():
+                return
+            text = scratch(file.tell() + 1, np.uint8)
+            file.seek(0)
+            for at in range(0, len(text) - 1, SLICE):
+                part = file.read(SLICE)
+                text[at:at + len(part)] = np.frombuffer(part, np.uint8)
+        docs, firsts, lengths = map(np.concatenate, (docs, firsts, lengths))
+        begins = np.cumsum(lengths + 1) - lengths - 1
+        turns = scratch(len(text), np.int8)
+        turns[begins] = 1
+        turns[begins + lengths - size + 1] -= 1
+        found = repeated_starts(text, np.cumsum(turns, dtype=np.int8).view(bool), size)
+        edges = np.flatnonzero(np.diff(found, prepend=False, append=False))
+        piece = np.searchsorted(begins, edges[::2], "right") - 1
+        first = firsts[piece] + edges[::2] - begins[piece]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(docs[piece]), pa.array(first.astype(np.int32)),
+             pa.array((first + edges[1::2] - edges[::2] - 1).astype(np.int32))], ["doc", "first", "last"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,17 +200,16 @@ def without_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
     found = docs.select("doc", "text").mapInArrow(find_runs, "doc long, first int, last int, anchor long, whole long")
     anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
     # Most anchors occur once; only runs whose anchor occurs again go on.
-    again = anchors.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"))
+    again = anchors.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"), (F.col("n") > BUSY).alias("busy"))
     found = stored(found.join(again, "anchor"))
     several = found.groupBy("anchor", "whole").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     repeated = found.join(several, ["anchor", "whole"], "left_semi")
     # Anchors with several kinds of runs: the strings of one run of each kind are compared.
     edges = found.where("mixed").dropDuplicates(["anchor", "whole"]).groupBy("doc").agg(
-        F.collect_list(F.struct("first", "last", "anchor")).alias("edges"))
-    strings = stored(docs.join(edges, "doc").select("doc", "text", "edges").mapInArrow(
-        hash_strings, "doc long, first int, anchor long, string long"))
-    twice = strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    single = strings.join(twice, ["anchor", "string"], "left_semi").select("doc", "first", F.col("first").alias("last"))
+        F.collect_list(F.struct("first", "last", "anchor", "busy")).alias("edges"))
+    pieces = docs.join(edges, "doc").select("doc", "text", "edges").mapInArrow(
+        cut_pieces, "doc long, first int, key long, piece binary")
+    single = pieces.repartition("key").mapInArrow(sort_shard, "doc long, first int, last int")
     spans = repeated.select("doc", "first", "last").union(single).groupBy("doc").agg(
         F.collect_list(F.struct("first", "last")).alias("spans"))
     return docs.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(remove, T.StructType([

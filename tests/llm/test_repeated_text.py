@@ -25,8 +25,9 @@ def expected(texts, size):
     return out
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_matches_count_of_all_strings(spark, seed):
+@pytest.mark.parametrize("seed, busy", [(0, 500), (1, 500), (2, 0), (3, 3)])
+def test_matches_count_of_all_strings(spark, monkeypatch, seed, busy):
+    monkeypatch.setattr(repeated_text, "BUSY", busy)
     draw = random.Random(seed)
     word = lambda: "".join(draw.choices("abcdeé", k=draw.randint(1, 6)))
     text = lambda n: " ".join(word() for _ in range(n))
