@@ -200,9 +200,11 @@ def without_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
     found = docs.select("doc", "text").mapInArrow(find_runs, "doc long, first int, last int, anchor long, whole long")
     anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
     # Most anchors occur once; only runs whose anchor occurs again go on.
-    again = anchors.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"), (F.col("n") > BUSY).alias("busy"))
+    # Sums are stored before they are joined, so that partitions of very common anchors can be split.
+    again = stored(anchors.where("n > 1").select(
+        "anchor", (F.col("a") != F.col("b")).alias("mixed"), (F.col("n") > BUSY).alias("busy")))
     found = stored(found.join(again, "anchor"))
-    several = found.groupBy("anchor", "whole").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    several = stored(found.groupBy("anchor", "whole").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
     repeated = found.join(several, ["anchor", "whole"], "left_semi")
     # Anchors with several kinds of runs: the strings of one run of each kind are compared.
     edges = found.where("mixed").dropDuplicates(["anchor", "whole"]).groupBy("doc").agg(
