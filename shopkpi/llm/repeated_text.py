@@ -136,27 +136,31 @@ def without_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, data in enumerate(_bytes(batch.column("text"))):
-                for first, last, anchor, whole in runs(data, size):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(first), batch.column("doc")[i].as_py())), pa.array(first.astype(np.int32)),
-                         pa.array(last.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
-                        ["doc", "first", "last", "anchor", "whole"])
+            docs = batch.column("doc").to_pylist()
+            found = [(np.full(len(run[0]), doc), *run) for doc, data in zip(docs, _bytes(batch.column("text")))
+                     for run in runs(data, size)]
+            if found:
+                doc, first, last, anchor, whole = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
+                     pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
+                    ["doc", "first", "last", "anchor", "whole"])
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = pa.int64(), pa.int32(), pa.int64(), pa.binary()
         for batch in batches:
-            for i, (data, edges) in enumerate(zip(_bytes(batch.column("text")), batch.column("edges").to_pylist())):
-                rows = []
-                for e in edges:
+            rows = []
+            docs, edges = batch.column("doc").to_pylist(), batch.column("edges").to_pylist()
+            for doc, data, runs_of_doc in zip(docs, _bytes(batch.column("text")), edges):
+                for e in runs_of_doc:
                     piece = data[e["first"]:e["last"] + size]
                     parts = [(0, e["last"] - e["first"], e["anchor"])]
                     if e["busy"]:
                         parts = run_parts(piece, e["last"] - e["first"], e["anchor"], size)
-                    rows += [(e["first"] + a, key, piece[a:b + size].tobytes()) for a, b, key in parts]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), batch.column("doc")[i].as_py())),
-                         *map(pa.array, zip(*rows), (pa.int32(), pa.int64(), pa.binary()))], ["doc", "first", "key", "piece"])
+                    rows += [(doc, e["first"] + a, key, piece[a:b + size].tobytes()) for a, b, key in parts]
+            for i in range(0, len(rows), 10_000):
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, zip(*rows[i:i + 10_000]), kinds)], ["doc", "first", "key", "piece"])
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, firsts, lengths = [], [], []
