@@ -84,7 +84,7 @@ def rate_gaps_report(orders: DataFrame, shops: DataFrame, rates: DataFrame) -> D
         F.col("conversion_rate").isNotNull().alias("has_value"),
     )
     gaps = (
-        grid.join(F.broadcast(rate_days), "date", "left")
+        grid.join(rate_days, "date", "left")
         .join(cells, ["date", "currency"], "left")
         .select(
             "date", "currency",

@@ -1,9 +1,7 @@
 """Per-line enrichment: shops, daily rates and daily advertising costs joined to orders.
 
-Join strategy. The rate table is bounded by quoted days times quoted codes; it arrives
-hinted for broadcast when that bound fits under the broadcast threshold (see
-``operators.rates``), and joins here keep whatever hint it carries. Shops and costs grow with the data, so they carry no hint: the planner
-broadcasts them only when their measured size is under the broadcast threshold and
+Join strategy. No side carries a hint: the planner broadcasts rates, shops and costs only
+when their measured size is under the broadcast threshold and
 otherwise shuffles, and adaptive execution re-plans from runtime sizes and splits a skewed
 shop-day key on the orders side. In the whole enrichment the order lines meet a single
 shop-day table (costs, shops and rates joined first), so they are shuffled at most once.
@@ -32,8 +30,7 @@ from shopkpi.schemas import ENRICHED_COLUMNS
 
 
 def rate_lookup(rates: DataFrame) -> DataFrame:
-    """The rate table narrowed to its join keys and rate; a broadcast hint it carries from
-    its builder is kept, and a table read from storage is sized by the planner."""
+    """The rate table narrowed to its join keys and rate."""
     return rates.select("date", "currency", "conversion_rate")
 
 

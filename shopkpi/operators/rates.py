@@ -97,27 +97,19 @@ def long_quotes(replies: DataFrame, base: str = "EUR") -> DataFrame:
     ).withColumn("currency", quote_code("quote_key"))
 
 
-def quote_scope(quotes: DataFrame, base: str = "EUR") -> tuple[list[str], int]:
-    """The distinct codes in first-seen order (reply id, date, key position) and the number
-    of distinct quoted dates, from one rollup over the quotes.
+def quoted_codes(quotes: DataFrame, base: str = "EUR") -> list[str]:
+    """Distinct codes of the quotes in first-seen order (reply id, date, key position).
 
     Codes are three-letter currency codes, so the list is small; it names the wide columns.
-    Per-code rows and the grand total come from the same aggregate, so the driver receives
-    one row per code plus one.
     """
     order = [c for c in ("response_id", "date", "key_pos") if c in quotes.columns]
-    is_code = F.col("currency").isNotNull() & (F.col("currency") != F.lit(base))
     rows = (
-        quotes.select(F.when(is_code, F.col("currency")).alias("code"), "date", *order)
-        .rollup("code")
-        .agg(F.min(F.struct(*order)).alias("first"), F.count_distinct("date").alias("days"),
-             F.grouping("code").alias("is_total"))
+        quotes.where(F.col("currency").isNotNull() & (F.col("currency") != F.lit(base)))
+        .groupBy("currency")
+        .agg(F.min(F.struct(*order)).alias("first"))
         .collect()
     )
-    codes = sorted((r for r in rows if not r["is_total"] and r["code"] is not None),
-                   key=lambda r: (_nulls_first(r["first"]), r["code"]))
-    days = next((r["days"] for r in rows if r["is_total"]), 0)
-    return [r["code"] for r in codes], int(days)
+    return [r["currency"] for r in sorted(rows, key=lambda r: (_nulls_first(r["first"]), r["currency"]))]
 
 
 def _nulls_first(values) -> tuple:
@@ -125,36 +117,6 @@ def _nulls_first(values) -> tuple:
     return tuple((v is not None, v) for v in values)
 
 
-def quoted_codes(quotes: DataFrame, base: str = "EUR") -> list[str]:
-    """Distinct codes of the quotes in first-seen order (reply id, date, key position)."""
-    return quote_scope(quotes, base)[0]
-
-
-# Bytes one long rate row takes in a broadcast hash table: date, three-letter code, rate
-# and base code, with row overhead; used only to compare a row bound with the threshold.
-RATE_ROW_BYTES = 64
-
-
-def broadcast_if_bounded(rates: DataFrame, max_rows: int) -> DataFrame:
-    """The rate table hinted for broadcast when ``max_rows`` rows fit under the session's
-    ``spark.sql.autoBroadcastJoinThreshold``; unhinted otherwise, or when broadcasting is
-    switched off, so that joins fall back to shuffles sized at run time."""
-    threshold = rates.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    limit = _bytes(threshold)
-    if limit < 0 or max_rows * RATE_ROW_BYTES > limit:
-        return rates
-    return F.broadcast(rates)
-
-
-def _bytes(setting: str) -> int:
-    """A Spark byte-size setting (``10485760``, ``10m``, ``10MB``) as a number of bytes."""
-    text = setting.strip().lower().removesuffix("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
-
-
 def flatten_rates(quotes: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Wide daily rates: one row per quoted date, one column per code, the largest quoted
     value per cell and null where a date lacks a code. Overlapping replies collapse here."""
@@ -217,13 +179,10 @@ def rate_table_from_history(history: DataFrame, base: str = "EUR") -> DataFrame:
 
 
 def rates_from_quotes(quotes: DataFrame, base: str = "EUR") -> DataFrame:
-    """Long quotes (``date, currency, rate``) to the long rate table, broadcast-hinted when
-    its bound (quoted days times codes plus the base) fits under the threshold."""
-    codes, days = quote_scope(quotes, base)
+    """Long quotes (``date, currency, rate``) to the long rate table."""
+    codes = quoted_codes(quotes, base)
     wide = add_identity_rate(flatten_rates(quotes, codes), base)
-    long_rates = tag_base_currency(unpivot_rates(wide, [*codes, base]), base)
-    # One more day for a null date (an unreadable date text), which also makes a row.
-    return broadcast_if_bounded(long_rates, (days + 1) * (len(codes) + 1))
+    return tag_base_currency(unpivot_rates(wide, [*codes, base]), base)
 
 
 def order_date_bounds(orders: DataFrame, column: str = "order_date") -> DataFrame:

@@ -1,11 +1,9 @@
-"""The rate table's size bound and the broadcast hint that depends on it."""
+"""Quoted codes, the scope of the rate history, and rate joins with broadcasting on and off."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from shopkpi.operators import rates as R
 
 QUOTES = "response_id string, date date, key_pos int, currency string, rate double"
@@ -25,53 +23,19 @@ def _quotes(spark):
     return spark.createDataFrame(rows, QUOTES)
 
 
-def _hinted(df) -> bool:
-    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-
-def test_quote_scope_codes_in_first_seen_order_and_days(spark):
-    codes, days = R.quote_scope(_quotes(spark))
+def test_quoted_codes_in_first_seen_order(spark):
     # (r1, d1) has only the base; (r1, d2) gives CZK at position 0 before HUF at 1;
     # r2 then gives GBP; r3's null date sorts before its dates, as in Spark.
-    assert codes == ["CZK", "HUF", "GBP", "SEK"]
-    assert days == 3
-
-
-def test_quote_scope_empty(spark):
-    assert R.quote_scope(spark.createDataFrame([], QUOTES)) == ([], 0)
-
-
-def test_bound_covers_the_built_table(spark):
-    quotes = _quotes(spark)
-    codes, days = R.quote_scope(quotes)
-    table = R.rates_from_quotes(quotes)
-    assert table.count() <= (days + 1) * (len(codes) + 1)
-    assert table.count() == 4 * (len(codes) + 1)
+    assert R.quoted_codes(_quotes(spark)) == ["CZK", "HUF", "GBP", "SEK"]
 
 
-def test_broadcast_only_under_threshold(spark):
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        table = R.rates_from_quotes(_quotes(spark))
-        assert not _hinted(table)
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
-        assert _hinted(R.broadcast_if_bounded(table, 1000))
-        assert not _hinted(R.broadcast_if_bounded(table, 10_000_000))
-        assert _hinted(R.rates_from_quotes(_quotes(spark)))
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        assert not _hinted(R.broadcast_if_bounded(table, 1))
-        assert not _hinted(R.rates_from_quotes(_quotes(spark)))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+def test_quoted_codes_empty(spark):
+    assert R.quoted_codes(spark.createDataFrame([], QUOTES)) == []
 
 
-@pytest.mark.parametrize("text, expected", [
-    ("10485760", 10485760), ("10m", 10 << 20), ("10MB", 10 << 20), ("1g", 1 << 30),
-    ("-1", -1), ("512k", 512 << 10),
-])
-def test_byte_settings(text, expected):
-    assert R._bytes(text) == expected
+def test_table_has_every_day_and_code(spark):
+    # Three quoted days and the unreadable one, each with four codes and the base.
+    assert R.rates_from_quotes(_quotes(spark)).count() == 4 * 5
 
 
 def test_rate_scope_equals_bounds_and_currency_list(spark):
@@ -96,23 +60,21 @@ def test_rate_scope_empty(spark):
     assert scope["from_date"] is None and scope["currencies"] == ""
 
 
-def test_rate_join_strategy_follows_the_bound(spark):
+def test_rate_join_is_the_same_with_and_without_broadcasting(spark):
     import fixture_data as fx
     from shopkpi.operators.enrich import join_orders_rates, join_orders_shops
 
-    def rate_join_broadcast() -> bool:
-        joined = join_orders_rates(join_orders_shops(fx.orders(spark), fx.shops(spark)),
-                                   R.rate_table(fx.replies(spark)))
-        plan = joined._jdf.queryExecution().executedPlan().toString()
-        # The rate join is the one on date and currency; shops carry no hint of their own.
-        return any(line.lstrip(" :+-").startswith("BroadcastHashJoin [date")
-                   for line in plan.splitlines())
+    def joined() -> list[str]:
+        lines = join_orders_rates(join_orders_shops(fx.orders(spark), fx.shops(spark)),
+                                  R.rate_table(fx.replies(spark)))
+        assert "ResolvedHint" not in lines._jdf.queryExecution().analyzed().toString()
+        return sorted(map(str, lines.collect()))
 
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        assert not rate_join_broadcast()
+        shuffled = joined()
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
-        assert rate_join_broadcast()
+        assert shuffled and joined() == shuffled
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
