@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopkpi.llm import (
     chat_repair, decontaminate, fingerprints, language_id, line_dedup, packing, ppm, pseudonyms,
-    repeated_text, simhash)
+    repeated_text, sentence_pieces, simhash)
 from shopkpi.tables import read_table
 
 TEXT_END_ID = 2
@@ -94,3 +94,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest ``doc_id`` among its near copies."""
     groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), width=3, max_bits=3)
     return groups.select("doc_id", simhash.as_hex(F.col("bits")).alias("fingerprint"), "component_id")
+
+
+def piece_encodings(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How many pieces each document has, and the digests of their ids and of the text they decode to."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentence_pieces.with_pieces(read_table(spark, tables_dir, "documents"), model)
+    ids = F.array_join(F.col("piece_ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), sha256("decoded").alias("decoded_sha256"))
