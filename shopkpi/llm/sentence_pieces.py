@@ -13,20 +13,27 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import groupby
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space within pieces
-#: Longest text part, and number of them and of neighbours, whose results a process keeps.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Ways to cut a text, finest first. A cut depends on the two characters beside it alone, so if
+#: it splits no piece, it splits no encoding either.
+PARTS = [re.compile(parts, re.DOTALL) for parts in (
+    f"{SPACE}*[{LETTERS}]+|{SPACE}*[^{LETTERS}{SPACE}]+|{SPACE}+", f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", ".+")]
+#: A process keeps the results of the first text parts, up to so long, and neighbours it meets.
 CACHED_CHARS = 48
-CACHED = 400_000
+CACHED = 600_000
+ID_BYTES = 4
 
 
 def _one_mark_a_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -36,8 +43,25 @@ def _one_mark_a_byte(error: UnicodeDecodeError) -> tuple[str, int]:
 codecs.register_error("one_mark_a_byte", _one_mark_a_byte)
 
 
-class PieceVocabulary:
-    """The pieces of a model and the texts met so far.
+def packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+class Fitting(dict):
+    """Whether two pieces stay apart as they are when their joint text is merged; an empty one always does."""
+
+    def __init__(self, merged: Callable[[str], list[str]]) -> None:
+        self.merged = merged
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        fit = not pair[0] or self.merged("".join(pair)) == [*pair]
+        if len(self) < CACHED:
+            self[pair] = fit
+        return fit
+
+
+class PieceVocabulary(dict):
+    """The pieces of a model, and the ids of the text parts met so far.
 
     Only models that leave the characters of a text as they are, but for spaces, can be used.
     """
@@ -48,31 +72,30 @@ class PieceVocabulary:
         source = SentencePieceProcessor(model_proto=model)
         if source.normalize("Ａ ﬁ  ") != f"{SPACE}Ａ{SPACE}ﬁ{SPACE}{SPACE}":
             raise ValueError("the model rewrites texts, which is not supported")
-        self.end_id = source.eos_id()
+        self.end = packed([source.eos_id()])
         self.score: dict[str, float] = {}
-        self.ids: dict[str, list[int]] = {}
-        self.spelling: list[bytes] = []  # by id
-        self.controls: set[int] = set()
-        self.spaced: set[int] = set()  # pieces that begin with a space
+        self.ids: dict[str, int] = {}
+        spelling: list[bytes] = []
+        self.control = np.zeros(source.get_piece_size(), bool)
+        self.spaced = self.control.copy()  # pieces that begin with a space
         self.byte_ids = [0] * 256
         for i in range(source.get_piece_size()):
             piece = source.id_to_piece(i)
             if source.is_control(i):
-                self.controls.add(i)
-                self.spelling.append(b"")
+                self.control[i] = True
+                spelling.append(b"")
             elif source.is_unknown(i):
-                self.spelling.append(source.decode([i]).encode())  # reads as a marked gap
+                spelling.append(source.decode([i]).encode())  # reads as a marked gap
             elif source.is_byte(i):
                 self.byte_ids[int(piece[1:-1], 16)] = i
-                self.spelling.append(bytes([int(piece[1:-1], 16)]))
+                spelling.append(bytes([int(piece[1:-1], 16)]))
             else:
                 self.score[piece] = source.get_score(i)
-                self.ids[piece] = [i]
-                if piece.startswith(SPACE):
-                    self.spaced.add(i)
-                self.spelling.append(piece.replace(SPACE, " ").encode())
-        self.fitting: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
+                self.ids[piece] = i
+                self.spaced[i] = piece.startswith(SPACE)
+                spelling.append(piece.replace(SPACE, " ").encode())
+        self.spelling = pa.array(spelling, pa.binary())
+        self.fitting = Fitting(self.merged)
         # Pieces that merging never reaches are left out; single characters always are reached.
         self.automaton = ahocorasick.Automaton()
         for piece in self.score:
@@ -82,9 +105,7 @@ class PieceVocabulary:
         #: The longest piece that a piece begins with, itself aside.
         self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.automaton),
                                     None) for piece in self.score}
-        # Where no piece goes from another character to a space, texts can be cut there.
-        joined = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.score)
-        self.parts = re.compile("(?s).+" if joined else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        self.parts = next(parts for parts in PARTS if all(parts.findall(piece) == [piece] for piece in self.score))
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text, by the definition."""
@@ -97,66 +118,56 @@ class PieceVocabulary:
                 return parts
             parts[-best[1]:2 - best[1]] = [parts[-best[1]] + parts[1 - best[1]]]
 
-    def fit(self, left: str, right: str) -> bool:
-        """Whether the two pieces stay apart as they are when their joint text is merged."""
-        pair = left, right
-        if pair not in self.fitting:
-            if len(self.fitting) >= CACHED:
-                self.fitting.clear()
-            self.fitting[pair] = self.merged(left + right) == [left, right]
-        return self.fitting[pair]
-
     def pieces(self, text: str) -> list[str]:
         """The pieces of a text of any length, by backtracking."""
-        longest = list(text)  # the longest piece that begins at each character
+        longest: list[str | None] = [*text]  # the longest piece that begins at each character
         for end, piece in self.automaton.iter(text):  # of equal beginnings, the longest comes last
             longest[end + 1 - len(piece)] = piece
+        longest.append(None)
         failed = bytearray(len(text) // 8 + 1)
-        taken: list[str] = []
-        at = 0
-        piece: str | None = longest[0]
+        taken = [""]
+        at, piece = 0, longest[0]
         while at < len(text):
-            while piece and (failed[at + len(piece) >> 3] >> (at + len(piece) & 7) & 1
-                             or taken and not self.fit(taken[-1], piece)):
+            left = taken[-1]
+            while piece:
+                after = at + len(piece)
+                if not failed[after >> 3] >> (after & 7) & 1 and self.fitting[left, piece]:
+                    taken.append(piece)
+                    at, piece = after, longest[after]
+                    break
                 piece = self.shorter.get(piece)
-            if piece:
-                taken.append(piece)
-                at += len(piece)
-                piece = longest[at] if at < len(text) else None
             else:
                 failed[at >> 3] |= 1 << (at & 7)
-                last = taken.pop()
-                at -= len(last)
-                piece = self.shorter.get(last)
-        return taken
-
-    def _ids_of(self, part: str) -> list[int]:
-        if (ids := self.known.get(part)) is None:
-            ids = []
-            for piece in self.pieces(part):
-                ids += self.ids.get(piece) or [self.byte_ids[b] for b in piece.encode()]
-            if len(part) <= CACHED_CHARS:
-                if len(self.known) >= CACHED:
-                    self.known.clear()
-                self.known[part] = ids
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text and the end id."""
-        ids: list[int] = []
-        if text:
-            for part in self.parts.findall(SPACE + text.replace(" ", SPACE)):
-                ids += self._ids_of(part)
-        ids.append(self.end_id)
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
+                at -= len(taken.pop())
+                piece = self.shorter.get(left)
+        return taken[1:]
+
+    def __missing__(self, part: str) -> bytes:
+        ids = []
+        for piece in self.pieces(part):
+            ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
+        found = packed(ids)
+        if len(part) <= CACHED_CHARS and len(self) < CACHED:
+            self[part] = found
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text and the end id, as 32-bit numbers."""
+        parts = self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return b"".join(map(self.__getitem__, parts)) + self.end
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; bytes that form no character each read as U+FFFD."""
-        text = "".join(b"".join(map(self.spelling.__getitem__, run)).decode(errors="one_mark_a_byte")
-                       for control, run in groupby(ids, self.controls.__contains__) if not control)
+        controls = np.flatnonzero(self.control[ids])
+        text = ""
+        for start, stop in zip([0, *controls + 1], [*controls, len(ids)]):
+            if start < stop:
+                _, ends, data = self.spelling.take(pa.array(ids[start:stop])).buffers()
+                size = np.frombuffer(ends, np.int32)[stop - start]
+                text += data.to_pybytes()[:size].decode(errors="one_mark_a_byte")
         # Encoding puts a space before the text.
-        first = next((i for i in ids if i not in self.controls), None)
-        return text[1:] if first in self.spaced else text
+        first = ids[~self.control[ids]][:1]
+        return text[1:] if self.spaced[first].any() else text
 
 
 @lru_cache(maxsize=1)
@@ -181,10 +192,12 @@ def with_pieces(docs: DataFrame, model_file: str) -> DataFrame:
             # A few documents at a time, as ids take more room than texts.
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                ids = [vocabulary.encode(text or "") for text in part.column("text").to_pylist()]
-                decoded = [vocabulary.decode(own) for own in ids]
+                encoded = [vocabulary.encode(text or "") for text in part.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32) // ID_BYTES
+                ids = np.frombuffer(b"".join(encoded), np.int32)
+                decoded = [vocabulary.decode(ids[i:j]) for i, j in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
+                    [part.column("doc_id"), pa.ListArray.from_arrays(ends, ids), pa.array(decoded, pa.string())],
                     ["doc_id", "piece_ids", "decoded"])
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from shopkpi.llm import jobs
-from shopkpi.llm.sentence_pieces import PieceVocabulary, with_pieces
+from shopkpi.llm.sentence_pieces import PieceVocabulary, packed, with_pieces
 
 
 @pytest.fixture(scope="module")
@@ -28,11 +29,11 @@ def test_random_texts_and_ids(model_file):
     for _ in range(3000):
         text = "".join(rng.choices(rng.sample(letters, rng.randint(1, 6)), k=rng.randint(0, 60)))
         ids = library.encode(text, add_eos=True)
-        assert own.encode(text) == ids
-        assert own.decode(ids) == library.decode(ids)
+        assert own.encode(text) == packed(ids)
+        assert own.decode(np.array(ids)) == library.decode(ids)
     for _ in range(3000):
         ids = rng.choices([0, 1, 2, 259, 260, 264, 28705, 400, *range(3, 258)], k=rng.randint(0, 12))
-        assert own.decode(ids) == library.decode(ids)
+        assert own.decode(np.array(ids, int)) == library.decode(ids)
 
 
 def test_backtracking_gives_what_merging_gives(model_file):
@@ -49,7 +50,7 @@ def test_long_text_without_spaces(model_file):
     with open(model_file, "rb") as file:
         own = PieceVocabulary(file.read())
     text = "".join(random.Random(7).choices("abcdefgh01", k=200_000))
-    assert own.encode(text) == library.encode(text, add_eos=True)
+    assert own.encode(text) == packed(library.encode(text, add_eos=True))
 
 
 def test_odd_rows(spark, model_file):
