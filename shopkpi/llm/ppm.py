@@ -12,11 +12,11 @@ over all buckets, turned into code lengths, and sent back to the buckets that as
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ BUCKET_BYTES = 32_000_000
 SLICE = 1 << 21
 END = b"\n"  # words never contain it
 BYTE = np.uint64(8)
+WORDS = 1 << 62
 DOC_BITS = np.uint64(64 - 8 * (ORDER + 1))
 
 
@@ -46,9 +47,9 @@ def sequences(words: list[bytes], order: int) -> Iterator[np.ndarray]:
 
 
 def word_keys(words: list[bytes]) -> np.ndarray:
-    """Negative 63-bit hashes, apart from the sequences, which are positive numbers."""
+    """Hashes of 62 bits above ``WORDS``; sequences are smaller numbers."""
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    return (hashes | np.uint64(1 << 63)).view(np.int64)
+    return hashes >> np.uint64(2) | np.uint64(WORDS)
 
 
 def _counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,55 +134,61 @@ def byte_pairs(docs: DataFrame) -> tuple[np.ndarray, int, int]:
 
 
 class Tally:
-    """Counts sequences a slice at a time."""
+    """Counts keys: sorts them a slice at a time and adds the slices up a range of keys at a time."""
 
     def __init__(self) -> None:
         self.waiting: list[np.ndarray] = []
         self.size = 0
         self.done: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def add(self, part: np.ndarray) -> None:
-        self.waiting.append(part)
+    def add(self, part: np.ndarray, learn: bool) -> None:
+        # The lowest bit tells documents learned from; the others' keys count 0.
+        self.waiting.append(part << np.uint64(1) | np.uint64(learn))
         self.size += len(part)
         if self.size >= SLICE:
             self.flush()
 
     def flush(self) -> None:
         if self.waiting:
-            self.done.append(np.unique(np.concatenate(self.waiting), return_counts=True))
+            keys, counts = np.unique(np.concatenate(self.waiting), return_counts=True)
+            self.done.append((keys, counts.astype(np.uint32)))
         self.waiting, self.size = [], 0
 
-
-def _ask(bucket: pa.Table) -> pa.Table:
+    def totals(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The distinct keys, ascending, with their counts in documents learned from, a range at a time."""
+        self.flush()
+        if not self.done:
+            return
+        largest = max((keys for keys, _ in self.done), key=len)
+        cuts = largest[SLICE // 16::SLICE // 16] & ~np.uint64(1)
+        at = [np.r_[0, np.searchsorted(keys, cuts), len(keys)] for keys, _ in self.done]
+        for i in range(len(cuts) + 1):
+            keys, counts = (np.concatenate([part[own[i]:own[i + 1]] for part, own in zip(parts, at)])
+                            for parts in zip(*self.done))
+            if len(keys):
+                yield _counts(keys >> np.uint64(1), counts * (keys & np.uint64(1)))
+
+
+def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words and sequences of a bucket, with their counts in documents learned from."""
-    words: Counter[bytes] = Counter()
-    other: set[bytes] = set()
-    seen, new = Tally(), Tally()
-    for text, learn in zip(bucket.column("text").cast(pa.binary()).to_pylist(), bucket.column("learn").to_pylist()):
-        own = words_of(text)
-        words.update(own) if learn else other.update(own)
-        for part in sequences(own, ORDER):
-            (seen if learn else new).add(part)
-    seen.flush()
-    new.flush()
-    grams = seen.done + [(keys, np.zeros(len(keys))) for keys, _ in new.done]
-    keys, counts = _counts(*map(np.concatenate, zip(*grams)))
-    other.difference_update(words)
-    key = np.concatenate([keys.view(np.int64), word_keys([*words, *other])])
-    n = np.concatenate([counts.astype(np.int64), np.array([*words.values()], np.int64), np.zeros(len(other), np.int64)])
-    return pa.table({"bucket": np.full(len(key), bucket.column("bucket")[0].as_py()), "key": key, "n": n})
-
-
-def _score(bucket: pa.Table, answers: pa.Table) -> pa.Table:
-    """Each document's token counts, summed unigram terms and log10 probability."""
-    key, value = answers.column("key").to_numpy(), answers.column("value").to_numpy()
-    order = np.argsort(key)
-    key, value = key[order], value[order]
-    first = np.searchsorted(key, 0)
-    grams, lengths = key[first:].view(np.uint64), value[first:]
-    texts = bucket.column("text").cast(pa.binary()).to_pylist()
+    tally, bucket = Tally(), None
+    for batch in batches:
+        for bucket, text, learn in zip(*(batch.column(c) for c in ("bucket", "text", "learn"))):
+            words = words_of(text.cast(pa.binary()).as_py())
+            tally.add(word_keys(words), learn.as_py())
+            for part in sequences(words, ORDER):
+                tally.add(part, learn.as_py())
+    for keys, counts in tally.totals():
+        yield pa.RecordBatch.from_pydict({
+            "bucket": np.full(len(keys), bucket.as_py()), "key": keys.view(np.int64), "n": counts.astype(np.int64)})
+
+
+def _score(docs: pa.RecordBatch, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Each document's token counts, summed unigram terms and log10 probability, from ascending keys."""
+    texts = docs.column("text").cast(pa.binary()).to_pylist()
+    known = np.searchsorted(keys, np.uint64(WORDS))
     names = list({w for text in texts for w in words_of(text)})
-    seen = dict(zip(names, _look_up(key[:first], value[:first], word_keys(names)).tolist()))
+    seen = dict(zip(names, _look_up(keys[known:], values[known:], word_keys(names)).tolist()))
     scores = np.zeros(len(texts))
     waiting: list[np.ndarray] = []
     begin = size = 0
@@ -191,7 +198,7 @@ def _score(bucket: pa.Table, answers: pa.Table) -> pa.Table:
         if waiting:
             # Sorted lookups stay in the cache; the low bits say whose sequence it is.
             mixed = np.sort(np.concatenate(waiting))
-            found = lengths[np.searchsorted(grams, mixed >> DOC_BITS)]
+            found = values[np.searchsorted(keys, mixed >> DOC_BITS)]
             owner = (mixed & np.uint64((1 << int(DOC_BITS)) - 1)).astype(np.int64)
             scores[begin:end] += np.bincount(owner, found, end - begin)
         waiting.clear()
@@ -212,8 +219,29 @@ def _score(bucket: pa.Table, answers: pa.Table) -> pa.Table:
             begin, size = i + 1, 0
     add_up(len(texts))
     n_tokens, n_known, terms = zip(*rows)
-    return pa.table({"doc_id": bucket.column("doc_id"), "learn": bucket.column("learn"), "n_tokens": n_tokens,
-                     "n_known": n_known, "terms": terms, "score": scores})
+    return pa.RecordBatch.from_pydict({
+        "doc_id": docs.column("id"), "learn": pc.not_equal(docs.column("value"), 0), "n_tokens": n_tokens,
+        "n_known": n_known, "terms": terms, "score": scores})
+
+
+def _score_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Score buckets one after the other; each brings its answers, ascending, and then its documents."""
+    keys, values = [], []
+    answered = True
+    for batch in batches:
+        is_doc = batch.column("text").is_valid().to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(is_doc[1:] != is_doc[:-1]) + 1
+        for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
+            part = batch.slice(start, stop - start)
+            if not is_doc[start]:
+                if answered:
+                    keys, values, answered = [], [], False
+                keys.append(part.column("id").to_numpy().view(np.uint64))
+                values.append(part.column("value").to_numpy())
+                continue
+            if not answered:
+                keys, values, answered = np.concatenate(keys), np.concatenate(values), True
+            yield _score(part, keys, values)
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -240,7 +268,7 @@ def scored(docs: DataFrame) -> DataFrame:
         if rows := list(batches):
             table = pa.Table.from_batches(rows)
             keys, n = table.column("key").to_numpy(), table.column("n").to_numpy().astype(float)
-            value, grams = n.copy(), keys >= 0
+            value, grams = n.copy(), keys < WORDS
             value[grams] = log_probabilities(keys[grams].view(np.uint64), n[grams], pairs)
             yield from pa.table({"key": keys, "value": value}).to_batches(max_chunksize=1 << 16)
 
@@ -248,9 +276,12 @@ def scored(docs: DataFrame) -> DataFrame:
     # depends on the alphabet, not on the size of the corpus.
     values = totals.repartition(F.shiftright("key", 8).bitwiseAND(0xFFFF)).mapInArrow(predict, "key long, value double")
     answers = asked.join(values, "key")
-    found = dealt.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(
-        _score, "doc_id long, learn boolean, n_tokens long, n_known long, terms double, score double")
-    distinct = totals.agg(F.count_if((F.col("key") < 0) & (F.col("n") > 0) & (F.col("bucket") >= 0))).scalar()
+    mixed = answers.select("bucket", F.col("key").alias("id"), "value", F.lit(None).cast("string").alias("text")).union(
+        dealt.select("bucket", "doc_id", F.col("learn").cast("double"), F.coalesce("text", F.lit(""))))
+    # Within a bucket, the answers come first.
+    found = mixed.repartition("bucket").sortWithinPartitions("bucket", F.col("text").isNotNull(), "id").mapInArrow(
+        _score_buckets, "doc_id long, learn boolean, n_tokens long, n_known long, terms double, score double")
+    distinct = totals.agg(F.count_if((F.col("key") >= WORDS) & (F.col("n") > 0) & (F.col("bucket") >= 0))).scalar()
     return found.select(
         "doc_id", "learn", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("terms") - F.col("n_tokens") * F.log10(train_tokens + 0.5 * (distinct + 1))).alias("base_score"), "score")
