@@ -14,11 +14,12 @@ from shopkpi.functions.money import (
     cost_to_base,
     discount_to_base,
     net_revenue,
+    percentage,
     round_half_even,
 )
 
 __all__ = [
     "category_revenue_share", "cost_revenue_ratio", "cost_to_base", "country_from_shop_name",
-    "discount_to_base", "net_revenue", "normalize_currency_label", "resolve_local_currency",
+    "discount_to_base", "net_revenue", "normalize_currency_label", "percentage", "resolve_local_currency",
     "round_half_even", "strip_punctuation", "strip_whitespace", "to_calendar_date", "to_double",
 ]

@@ -1,7 +1,6 @@
 """Currency conversion, revenue, ratios and report rounding.
 
-Every division is ``try_divide``: a zero or null divisor gives null, independent of the
-session's ANSI setting. A rate is units of local currency per one unit of the base, so
+A zero or null divisor gives null, independent of the session's ANSI setting. A rate is units of local currency per one unit of the base, so
 conversion to the base divides.
 """
 
@@ -11,6 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Sums of money closer to zero than this have cancelled out; what is left is a rounding error
+#: that depends on the order of the rows.
+NO_AMOUNT = 1e-6
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -38,14 +42,19 @@ def net_revenue(gross: Column | str, discount_base: Column | str) -> Column:
     return _col(gross) + _col(discount_base)
 
 
+def percentage(part: Column | str, whole: Column | str) -> Column:
+    """``part`` as a percentage of ``whole``; null when that is null, or zero but for rounding."""
+    return F.when(F.abs(_col(whole)) > F.lit(NO_AMOUNT), _col(part) / _col(whole) * F.lit(100.0))
+
+
 def cost_revenue_ratio(cost: Column | str, revenue: Column | str) -> Column:
     """Advertising cost as a percentage of revenue; null on a zero or null revenue."""
-    return F.try_divide(_col(cost), _col(revenue)) * F.lit(100.0)
+    return percentage(cost, revenue)
 
 
 def category_revenue_share(part: Column | str, total: Column | str) -> Column:
     """A category's share of its country-day revenue in percent."""
-    return F.try_divide(_col(part), _col(total)) * F.lit(100.0)
+    return percentage(part, total)
 
 
 def round_half_even(value: Column | str, digits: int = 2) -> Column:

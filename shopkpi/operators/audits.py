@@ -38,12 +38,13 @@ def dropped_orders_audit(orders: DataFrame, shops: DataFrame, costs: DataFrame,
     days = lines.select("shop_id", "date").distinct()
     rated = rated_shop_days(days, shops, rates).withColumn("has_rate", F.lit(True))
     costed = costs.select("date", "shop_id").distinct().withColumn("has_cost", F.lit(True))
-    # Both shop-day flags in one table, so the lines take one join on date and shop.
-    day_flags = rated.join(costed, ["shop_id", "date"], "full")
-    flagged = (
-        lines.join(known, "shop_id", "left")
-        .join(day_flags, ["shop_id", "date"], "left")
+    # All flags in one table of the lines' shop-days, so that the lines take one join.
+    flags = (
+        days.join(known, "shop_id", "left").join(rated, ["shop_id", "date"], "left")
+        .join(costed, ["shop_id", "date"], "left").withColumnsRenamed({"shop_id": "flag_shop", "date": "flag_date"})
     )
+    flagged = lines.join(flags, F.col("shop_id").eqNullSafe(F.col("flag_shop"))
+                         & F.col("date").eqNullSafe(F.col("flag_date")), "left")
     reason = (
         F.when(F.col("has_shop").isNull(), F.lit("no_shop"))
         .when(F.col("has_rate").isNull(), F.lit("no_rate"))

@@ -10,7 +10,6 @@ quotes are then filtered inside each reply before they are exploded.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +27,7 @@ from shopkpi.tables import without_nan
 def scoped_rates(replies: DataFrame, orders: DataFrame, shops: DataFrame,
                  base: str = "EUR") -> DataFrame:
     """The rate table built from the quotes of the order-day range and shop currencies."""
-    bounds = R.rate_scope(orders, shops).first()
-    codes = bounds["currencies"]
-    if bounds["from_date"] is None:
-        # No orders: an empty range selects no quotes, so the rate table is empty too.
-        bounds = {"from_date": _dt.date(1970, 1, 2), "to_date": _dt.date(1970, 1, 1)}
-    history = R.scan_rate_history(
-        replies, bounds["from_date"].isoformat(), bounds["to_date"].isoformat(),
-        [c for c in codes.split(",") if c], base,
-    )
+    history = R.needed_rate_history(replies, orders, shops, base)
     return R.rate_table_from_history(history, base)
 
 

@@ -21,7 +21,7 @@ from shopkpi.operators import kpis as K
 from shopkpi.operators.rates import rate_table
 from shopkpi.schemas import RATES, REPORT
 from shopkpi.session import work_dir
-from shopkpi.sinks.slices import changed_rows, read_stored, replace_slices
+from shopkpi.sinks.slices import changed_rows, finish_merges, read_stored, replace_slices
 
 RATE_KEYS = ("date", "currency")
 SLICE_KEYS = ("date", "country")
@@ -36,6 +36,7 @@ def upsert_rate_table(spark: SparkSession, table_path: str, replies: DataFrame,
     replies no longer give are kept.
     """
     work_dir(spark)
+    finish_merges(spark, table_path, RATES)
     stored = read_stored(spark, table_path, RATES)
     target = rate_table(replies, base).select(*RATES.fieldNames())
     changes = changed_rows(stored, target, RATE_KEYS, "conversion_rate").checkpoint(eager=True)

@@ -58,11 +58,10 @@ def round_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quotes for EUR, 2021-03-01 to 2021-06-30, codes CHF, GBP, HUF and SEK."""
-    return R.scan_rate_history(
-        inputs.rate_responses(spark, tables_dir), "2021-03-01", "2021-06-30",
-        ["CHF", "GBP", "HUF", "SEK"], BASE,
-    )
+    """The quotes for EUR that the orders and shops need."""
+    return R.needed_rate_history(
+        inputs.rate_responses(spark, tables_dir), inputs.order_lines(spark, tables_dir),
+        inputs.shops(spark, tables_dir), BASE)
 
 
 def order_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,9 +101,9 @@ report AS (
            round_even(total_revenue_by_category * 100e0, 0) / 100e0 + 0e0 AS total_revenue_by_category,
            round_even(exchange_rate * 100e0, 0) / 100e0 + 0e0 AS exchange_rate,
            round_even(total_revenue * 100e0, 0) / 100e0 + 0e0 AS total_revenue,
-           round_even(CASE WHEN total_revenue = 0 THEN NULL
+           round_even(CASE WHEN abs(total_revenue) <= 1e-6 THEN NULL
                            ELSE adv_cost_eur / total_revenue * 100e0 END * 100e0, 0) / 100e0 + 0e0 AS crr,
-           round_even(CASE WHEN total_revenue = 0 THEN NULL
+           round_even(CASE WHEN abs(total_revenue) <= 1e-6 THEN NULL
                            ELSE total_revenue_by_category / total_revenue * 100e0 END * 100e0, 0) / 100e0
                + 0e0 AS revenue_share_per_category_after_discount,
            'EUR' AS base_currency
@@ -217,15 +217,16 @@ FROM rates
 """
 
 SCAN_RATE_HISTORY_SQL = "WITH" + _RATES + """,
+bounds AS (SELECT min(CAST(order_date AS DATE)) AS lo, max(CAST(order_date AS DATE)) AS hi FROM order_lines),
 kept AS (
     SELECT d.response_id, d.date, e.key AS quote_key, CAST(e.value AS DOUBLE) AS rate
-    FROM rr_dates d, json_each(d.r) e
-    WHERE d.source = 'EUR' AND d.date BETWEEN DATE '2021-03-01' AND DATE '2021-06-30'
-      AND right(e.key, 3) IN ('CHF', 'GBP', 'HUF', 'SEK')
+    FROM bounds b, rr_dates d, json_each(d.r) e
+    WHERE d.source = 'EUR' AND d.date BETWEEN b.lo AND b.hi
+      AND right(e.key, 3) IN (SELECT currency FROM shops)
 ),
 empty_dates AS (
-    SELECT d.response_id, d.date FROM rr_dates d
-    WHERE d.source = 'EUR' AND d.date BETWEEN DATE '2021-03-01' AND DATE '2021-06-30'
+    SELECT d.response_id, d.date FROM bounds b, rr_dates d
+    WHERE d.source = 'EUR' AND d.date BETWEEN b.lo AND b.hi
       AND NOT EXISTS (SELECT 1 FROM kept k WHERE k.response_id = d.response_id AND k.date = d.date)
 )
 SELECT response_id, date, right(quote_key, 3) AS currency, rate FROM kept
@@ -307,13 +308,13 @@ FROM cat_tot
 
 COST_REVENUE_RATIO_SQL = "WITH" + _ENRICHED + """
 SELECT date, country, total_revenue, adv_cost_eur,
-       CASE WHEN total_revenue = 0 THEN NULL ELSE adv_cost_eur / total_revenue * 100e0 END AS crr
+       CASE WHEN abs(total_revenue) <= 1e-6 THEN NULL ELSE adv_cost_eur / total_revenue * 100e0 END AS crr
 FROM tot
 """
 
 CATEGORY_REVENUE_SHARE_SQL = "WITH" + _ENRICHED + """
 SELECT date, country, product_category,
-       CASE WHEN total_revenue = 0 THEN NULL
+       CASE WHEN abs(total_revenue) <= 1e-6 THEN NULL
             ELSE total_revenue_by_category / total_revenue * 100e0 END AS share
 FROM cat_tot
 """

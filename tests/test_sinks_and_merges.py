@@ -134,6 +134,26 @@ def test_merge_stopped_between_removal_and_move_loses_no_row(spark, fresh_dir, m
             ("HUF", 9.0), ("CZK", 2.0)}
 
 
+def test_upsert_after_a_stopped_merge_reports_no_old_changes(spark, fresh_dir, monkeypatch):
+    path, _ = _slice_table(spark, fresh_dir)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(slices, "_apply", lambda *args: (_ for _ in ()).throw(RuntimeError("stopped")))
+        merges.upsert_rate_table(spark, path, fx.replies(spark))
+    assert merges.upsert_rate_table(spark, path, fx.replies(spark)).count() == 0
+
+
+def test_report_stream_reads_only_touched_days(spark, fresh_dir, monkeypatch):
+    groups = [(dt.date(2021, 3, d), "DE", "Audio", 5.0, 1.0, 2.0) for d in (1, 2)]
+    write_partitioned(spark.createDataFrame(groups, S.GROUPS), f"{fresh_dir}/groups", "day")
+    read = []
+    monkeypatch.setattr(S, "stored_parts", lambda *args: read.append(args[3]) or slices.stored_parts(*args))
+    publish = S._publish(spark, f"{fresh_dir}/report", f"{fresh_dir}/groups", "EUR")
+    publish(spark.createDataFrame([(dt.date(2021, 3, 2), "DE", "Kitchen", 15.0, 1.0, 2.0)], S.GROUPS), 0)
+    assert read == [["2021-03-02"]]
+    rows = read_stored(spark, f"{fresh_dir}/report", REPORT).collect()
+    assert {(r.date.day, r.product_category, r.total_revenue) for r in rows} == {(2, "Audio", 20.0), (2, "Kitchen", 20.0)}
+
+
 def test_finished_merge_leaves_nothing_behind(spark, fresh_dir):
     path, change = _slice_table(spark, fresh_dir)
     slices.replace_slices(spark, path, RATES, change, ("date", "currency"))

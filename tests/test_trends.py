@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import json
 
 import pytest
 
 import fixture_data as fx
 from shopkpi.operators import enrich as E
+from shopkpi.operators import kpis as K
 from shopkpi.operators import rates as R
 from shopkpi.operators import trends as T
 
@@ -56,3 +59,56 @@ def test_rates_are_carried_forward_only(spark):
     early = {(r.date.day, r.currency): (r.conversion_rate, r.days_old) for r in
              T.rate_gap_backfill(late, orders).collect()}
     assert early[1, "HUF"] == (None, None)
+
+
+def test_revenue_that_cancels_out_gives_no_ratios(spark):
+    _, shops, costs, rates = _inputs(spark)
+    # In doubles, these add up to a tiny number that depends on their order.
+    for revenues in itertools.permutations((0.3, -0.1, -0.2)):
+        orders = fx.orders(spark, [(i, "2021-03-01 09:00:00", 1, "Audio", v, 0.0, "EUR") for i, v in enumerate(revenues)])
+        (row,) = K.daily_kpis(orders.coalesce(1), shops, costs, rates).collect()
+        assert (row.total_revenue, row.crr, row.revenue_share_per_category_after_discount) == (0.0, None, None)
+
+
+def test_category_trends_join_differently_written_categories(spark):
+    _, shops, costs, _ = _inputs(spark)
+    costs = fx.costs(spark, [(f"2021-{m:02}-01", 1, 1.0) for m in (1, 2, 4)])
+    rates = R.rate_table(fx.replies(spark, ['{"quotes": {"2021-01-01": {"HUF": 1}, "2021-02-01": {}, "2021-04-01": {}}}']))
+    line = lambda i, month, category, revenue: (i, f"2021-{month:02}-01 09:00:00", 1, category, revenue, 0.0, "EUR")
+    orders = fx.orders(spark, [
+        line(1, 1, "Home  Audio", 10.0), line(2, 1, "\u00a0HOME\u3000AUDIO ", 30.0), line(3, 1, None, 40.0), line(4, 1, " ", 20.0),
+        line(5, 2, "home audio", 10.0), line(6, 2, "Été", -5.0), line(7, 2, "été", 5.0), line(8, 4, "Home Audio", 7.0)])
+    rows = T.category_trends(E.enrich_orders(orders, shops, costs, rates)).collect()
+    assert {(r.month.month, r.category): tuple(r)[3:] for r in rows} == {
+        (1, "home audio"): (40.0, 40.0, None, None), (2, "home audio"): (10.0, 100.0, 40.0, 25.0),
+        (2, "été"): (0.0, 0.0, None, None), (4, "home audio"): (7.0, 100.0, None, None)}
+
+
+def test_final_revenue_grows_as_earlier_months_did(spark):
+    exported = lambda month: dt.datetime(2021, month, 9)
+    rows = [(dt.date(2021, m, 5), country, revenue, exported(x)) for m, country, revenue, x in [
+        (1, "DE", 60.0, 1), (1, "DE", 20.0, 2), (1, "HU", 40.0, 3), (1, "DE", 5.0, 4),  # the last came after March
+        (2, "DE", 40.0, 2), (2, "DE", 20.0, 3), (3, "DE", 100.0, 3), (3, "HU", None, 3), (3, "DE", 9.0, 5)]]
+    enriched = spark.createDataFrame(rows, "date date, country string, total_revenue double, exported_at timestamp_ntz")
+    # After one month of delay January and February had 140 of at first 100; after two, January had 120 of 80.
+    found = {(r.order_month.month, r.country): tuple(r)[2:] for r in T.final_revenue_estimate(enriched).collect()}
+    assert found == {
+        (1, "DE"): (80.0, 80.0, 85.0), (1, "HU"): (40.0, 40.0, 40.0), (2, "DE"): (60.0, pytest.approx(60 * 1.5), 60.0),
+        (3, "DE"): (100.0, pytest.approx(100 * 1.4 * 1.5), 109.0), (3, "HU"): (0.0, 0.0, 0.0)}
+
+
+def test_constant_currency_uses_last_years_mean_rate(spark):
+    payload = json.dumps({"quotes": {
+        "2021-03-01": {"HUF": 300.0, "CZK": None}, "2021-03-02": {"HUF": 500.0}, "2022-03-01": {"HUF": 800.0, "CZK": 20.0}}})
+    rates = R.rate_table(fx.replies(spark, [payload]))
+    costs = fx.costs(spark, [("2022-03-01", 1, 10.0), ("2022-03-01", 2, 1600.0), ("2022-03-01", 3, 40.0)])
+    line = lambda i, shop, discount, label: (i, "2022-03-01 09:00:00", shop, "Audio", 10.0, discount, label)
+    orders = fx.orders(spark, [line(1, 1, -1.0, "local"), line(2, 2, -1600.0, "local"), line(3, 2, -2.0, "EUR"),
+                               line(4, 3, -1.0, "EUR"), line(5, 3, None, "local")])
+    found = {r.country: tuple(r)[2:] for r in T.constant_currency_performance(orders, fx.shops(spark), costs, rates).collect()}
+    assert found == {
+        "DE": (9.0, 10.0, pytest.approx(1000 / 9), 9.0, 10.0, pytest.approx(1000 / 9)),
+        # 10 - 1600/400 and 10 - 2; spend 1600/400.
+        "HU": (16.0, 2.0, 12.5, 14.0, 4.0, pytest.approx(400 / 14)),
+        # No rate for March 2021: needed for the spend, but not for a discount in EUR.
+        "CZ": (9.0, 2.0, pytest.approx(200 / 9), 9.0, None, None)}
