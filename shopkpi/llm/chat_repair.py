@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopkpi.llm.components import settled
+
 ROLES = ("", "system", "user", "assistant")  # "" stands for the beginning
 START, SYSTEM, USER, ASSISTANT = range(4)
 LEGAL = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
@@ -194,29 +196,34 @@ def _render_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def rendered_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id, part, n_turns, n_relabelled, n_merged, text`` from ``turns(conv_id, turn, role, text)``.
 
-    A conversation has one row, or one for each ``PART_TURNS`` turn numbers if it is longer;
-    its texts are to be joined in the order of ``part``. Turns with equal numbers come in the
+    A conversation of up to ``PART_TURNS`` rows has one row. A longer one has a row for each
+    ``PART_TURNS`` turn numbers; its texts are to be joined in the order of ``part``. Turns with equal numbers come in the
     order of their roles and texts, those without a number last. A row that repeats another
     in all four columns is one turn delivered twice and counts once. Null texts are empty;
     null and unknown roles take whichever role fits best; rows without ``conv_id`` form one
     conversation. Other columns are ignored; an empty table gives no rows.
     """
     turn = F.col("turn").cast("long")
+    conv = F.coalesce(F.col("conv_id").cast("long"), F.lit(NO_ID))
     rows = turns.select(
-        F.col("conv_id").cast("long"),
-        F.coalesce(F.col("conv_id").cast("long"), F.lit(NO_ID)).alias("conv"),
-        F.coalesce(F.floor(turn / PART_TURNS), F.lit(1 << 52)).alias("part"), turn.alias("turn"),
+        F.col("conv_id").cast("long"), conv.alias("conv"), turn.alias("turn"),
         F.coalesce(F.lower(F.trim("role")), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct()
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    # Only conversations with several parts need their cuts fixed beforehand.
-    spans = rows.groupBy("conv").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    several = rows.join(spans.select("conv"), "conv", "left_semi")
-    costs = several.select("conv", "part", "turn", "role", "text").repartition("conv", "part").sortWithinPartitions(
-        "conv", "part", *order).select("conv", "part", "role").mapInArrow(
-        _sum_up, "conv long, part long, costs array<double>")
-    cuts = costs.repartition("conv").sortWithinPartitions("conv", "part").mapInArrow(
-        _fix_cuts, "conv long, part long, before long, after long, final boolean")
-    joined = rows.join(cuts, ["conv", "part"], "left")
+    long = settled(turns.groupBy(conv.alias("conv")).count().where(F.col("count") > PART_TURNS).select("conv"))
+    if long.isEmpty():
+        joined = rows.withColumns({"part": F.lit(0).cast("long"), "before": F.lit(None).cast("long"),
+                                   "after": F.lit(None).cast("long"), "final": F.lit(None).cast("boolean")})
+    else:
+        # The roles at the cuts of long conversations are fixed beforehand.
+        part = F.when(F.col("long"), F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(1 << 52)))
+        rows = rows.join(long.withColumn("long", F.lit(True)), "conv", "left").withColumn(
+            "part", F.coalesce(part, F.lit(0)))
+        costs = rows.where("long").select("conv", "part", "turn", "role", "text").repartition(
+            "conv", "part").sortWithinPartitions("conv", "part", *order).select("conv", "part", "role").mapInArrow(
+            _sum_up, "conv long, part long, costs array<double>")
+        cuts = costs.repartition("conv").sortWithinPartitions("conv", "part").mapInArrow(
+            _fix_cuts, "conv long, part long, before long, after long, final boolean")
+        joined = rows.join(cuts, ["conv", "part"], "left")
     return joined.repartition("conv", "part").sortWithinPartitions("conv", "part", *order).mapInArrow(
         _render_parts, "conv_id long, part long, n_turns long, n_relabelled long, n_merged long, text string")

@@ -8,6 +8,7 @@ bounded size, each of which meets all documents.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import ahocorasick
@@ -18,9 +19,11 @@ from pyspark.sql import types as T
 
 #: One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 16
-#: Shorter items also occur by chance and are not looked for.
+#: Shorter items also occur by chance with a few edits or within words: they count only unchanged,
+#: as whole words.
 LEAST_CHARS = 40
 BLOCK_CHARS = 4_000_000
+APART = string.punctuation + " "
 LEAK = T.ArrayType(T.StructType([
     T.StructField("item_id", T.LongType()), T.StructField("distance", T.IntegerType()),
     T.StructField("end", T.IntegerType())]))
@@ -55,6 +58,11 @@ def closest(item: str, window: str, most: int) -> tuple[int, int] | None:
     return best if best[0] <= most else None
 
 
+def edits(item: str) -> int:
+    """How many edits an item may have."""
+    return len(item) // CHARS_PER_EDIT if len(item) >= LEAST_CHARS else 0
+
+
 class Finder:
     """Looks up one block of items ``(item_id, text)`` in plain texts."""
 
@@ -63,7 +71,7 @@ class Finder:
         self.pieces = ahocorasick.Automaton()
         places: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text) in enumerate(items):
-            n = len(text) // CHARS_PER_EDIT + 1
+            n = edits(text) + 1
             cuts = [len(text) * k // n for k in range(n + 1)]
             for start, end in zip(cuts, cuts[1:]):
                 places.setdefault(text[start:end], []).append((i, start))
@@ -78,9 +86,13 @@ class Finder:
         best: dict[int, tuple[int, int]] = {}
         for i, start in sorted(starts):
             item = self.items[i][1]
-            most = len(item) // CHARS_PER_EDIT
+            most = edits(item)
             if best.get(i, (1,))[0] == 0:
                 continue
+            if len(item) < LEAST_CHARS:
+                if not (text[max(0, start - 1):start] + text[start + len(item):start + len(item) + 1]).strip(APART):
+                    best[i] = 0, start + len(item)
+                continue
             begin = max(0, start - most)
             if found := closest(item, text[begin:start + len(item) + most], most):
                 best[i] = min(best.get(i, (most + 1, 0)), (found[0], begin + found[1]))
@@ -95,7 +107,7 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         found = sorted({(-1 if i is None else i, plain(text)) for i, text in rows})
-        yield [(i, text) for i, text in found if len(text) >= LEAST_CHARS]
+        yield [(i, text) for i, text in found if text]
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -103,8 +115,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A leak has the ``item_id`` (-1 if null), its edit ``distance`` and the ``end`` of the
     passage in the plain text. One edit is allowed per ``CHARS_PER_EDIT`` characters of the
-    item. Null and empty texts have no leaks; null items and items under ``LEAST_CHARS``
-    characters are not looked for; equal items count once. Rows and other columns stay.
+    item; items under ``LEAST_CHARS`` characters count only unchanged and as whole words. Null and
+    empty texts have no leaks; null and empty items are not looked for; equal items count once. Rows and other columns stay.
     """
     docs = docs.withColumn("leaks", F.array().cast(LEAK))
     for items in item_blocks(benchmark):

@@ -52,11 +52,17 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """Every document with personal numbers, dates and addresses replaced by pseudonyms.
 
-    ``key`` is the secret that fixes the pseudonyms: ``$PSEUDONYM_KEY`` if not given. Without
-    either, a public default serves for trials.
+    ``key`` is the secret that fixes the pseudonyms: ``$PSEUDONYM_KEY`` if not given.
     """
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymised(docs, key or os.environ.get("PSEUDONYM_KEY", "trial"))
+    key = key or os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        raise ValueError("set PSEUDONYM_KEY to a secret of your own, or use trial_pseudonyms")
+    return pseudonyms.pseudonymised(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+
+
+def trial_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``pseudonymised_documents`` with a key that anyone can read here: not for publishing."""
+    return pseudonymised_documents(spark, tables_dir, "trial")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:

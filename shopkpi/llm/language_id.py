@@ -96,11 +96,12 @@ def fitting_sample(labelled: DataFrame, per_language: int) -> list[tuple[str, np
                  pa.array([c.astype("<u4").tobytes() for _, c in grams], pa.binary()), batch.column(2)],
                 ["lang", "buckets", "counts", "draw"])
 
-    ids = labelled.select("doc_id", "lang")
-    draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = ids.join(ids.groupBy("lang").count(), "lang").where(draw * F.col("count") < per_language)
-    # About per_language ids for each language, so the texts need not move.
-    rows = labelled.join(F.broadcast(drawn.select("doc_id").distinct()), "doc_id").select("lang", "text", F.xxhash64("doc_id").alias("draw")).mapInArrow(
+    # Rows without an id are drawn by their text.
+    own = F.coalesce(F.col("doc_id").cast("string"), F.col("text"))
+    draw = F.pmod(F.xxhash64(F.lit("sample"), own), F.lit(1 << 30)) / float(1 << 30)
+    sizes = labelled.groupBy("lang").count()  # one row for each language
+    rows = labelled.join(F.broadcast(sizes), "lang").where(draw * F.col("count") < per_language).select(
+        "lang", "text", F.xxhash64(own).alias("draw")).mapInArrow(
         count, "lang string, buckets binary, counts binary, draw long").toPandas()
     rows = rows.sort_values(["draw", "lang", "buckets"])
     return [(lang, np.frombuffer(a, "<u4").astype(np.int64), np.frombuffer(c, "<u4"))
@@ -131,7 +132,7 @@ def fit_weights(rows: list[tuple[int, np.ndarray, np.ndarray]], classes: int) ->
 
 def fit(labelled: DataFrame, per_language: int = FIT_DOCS) -> Model | None:
     """Fit on ``labelled(doc_id, text, lang)``; None when no row has both text and language."""
-    labelled = labelled.where("text is not null and lang is not null")
+    labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     found = document_frequencies(labelled)
     if not found[SIZE]:
         return None

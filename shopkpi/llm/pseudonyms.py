@@ -34,13 +34,13 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _noise(key: str, kind: str, turn: Column, value: Column) -> Column:
+def _noise(key: Column, kind: str, turn: Column, value: Column) -> Column:
     """A number of up to 60 bits that only the key's holder can tell from the value."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), turn, value), 256)
+    digest = F.sha2(F.concat_ws("|", key, F.lit(kind), turn, value), 256)
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def feistel(high: Column, low: Column, size_high: Column, size_low: Column, key: str, kind: str) -> Column:
+def feistel(high: Column, low: Column, size_high: Column, size_low: Column, key: Column, kind: str) -> Column:
     """Permute pairs of numbers below the two sizes; a struct ``high, low``."""
     def turn(state: Column, i: Column) -> Column:
         odd = i % 2 == 1
@@ -54,7 +54,7 @@ def feistel(high: Column, low: Column, size_high: Column, size_low: Column, key:
     return F.aggregate(F.array(*map(F.lit, range(1, ROUNDS + 1))), start, turn)
 
 
-def _permuted_digits(digits: Column, key: str, kind: str) -> Column:
+def _permuted_digits(digits: Column, key: Column, kind: str) -> Column:
     """Permute the strings of decimal digits of one length, from 2 to 30."""
     n = F.length(digits)
     half = F.floor(n / 2).cast("int")
@@ -90,7 +90,7 @@ def _refilled(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), char), "")
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     """Another valid card number that starts alike; unchanged if the check digit is wrong."""
     def permuted(digits: Column) -> Column:
         n = F.length(digits)
@@ -101,7 +101,7 @@ def _card(value: Column, key: str) -> Column:
     return _with(_digits(value), permuted)
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     """Another number under the same country code, equal for all ways of writing it."""
     def permuted(digits: Column) -> Column:
         own = F.right(digits, F.lit(10))
@@ -111,12 +111,12 @@ def _phone(value: Column, key: str) -> Column:
     return _with(_with(_digits(value), permuted), lambda new: _refilled(value, new))
 
 
-def _social(value: Column, key: str) -> Column:
+def _social(value: Column, key: Column) -> Column:
     new = _with(_digits(value), lambda digits: _permuted_digits(digits, key, "social"))
     return _with(new, lambda digits: _refilled(value, digits))
 
 
-def _ipv4(value: Column, key: str) -> Column:
+def _ipv4(value: Column, key: Column) -> Column:
     part = [F.split_part(value, F.lit("."), F.lit(i)).cast("int") for i in range(1, 5)]
     state = feistel(part[0] * 256 + part[1], part[2] * 256 + part[3], F.lit(65536), F.lit(65536), key, "ipv4")
     new = _with(state, lambda s: F.concat_ws(
@@ -124,7 +124,7 @@ def _ipv4(value: Column, key: str) -> Column:
     return F.when(reduce(lambda a, b: a & b, (p <= 255 for p in part)), new)
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     """Another day in the same notation; unchanged if there is no such day.
 
     Where a notation leaves it open, the day is taken to come before the month if possible.
@@ -148,13 +148,13 @@ def _date(value: Column, key: str) -> Column:
     return F.coalesce(*(_with(text.try_cast("date"), partial(permuted, pattern)) for pattern, text in orders))
 
 
-def _email(value: Column, key: str) -> Column:
+def _email(value: Column, key: Column) -> Column:
     """A mailbox named after a keyed digest of the address, in the same domain."""
-    code = F.left(F.sha2(F.concat(F.lit(f"{key}|email|"), F.lower(value)), 256), F.lit(16))
+    code = F.left(F.sha2(F.concat(key, F.lit("|email|"), F.lower(value)), 256), F.lit(16))
     return F.concat(F.lit("user-"), code, F.lit("@"), F.split_part(value, F.lit("@"), F.lit(-1)))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one found value; the value itself if it fails its format's check."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     new = (F.when(value.contains("@"), _email(value, key))
@@ -169,19 +169,24 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced, and their number ``n_replaced``.
 
+    ``key`` is the secret that fixes the pseudonyms. It reaches the job as a table of one row, so
+    that no plan or event log shows it.
+
     Null texts stay null with 0; texts without such values stay as they are. Whole texts are
     searched. Rows and all other columns stay; a column named ``n_replaced`` is overwritten.
     """
     text = F.col("text").cast("string")
+    made_name, key_name = (name + "_" * max(map(len, docs.columns)) for name in ("made", "key"))
+    keys = docs.sparkSession.createDataFrame([(key,)], "key string")
+    secret = F.col(key_name)
 
     def made(found: Column) -> Column:
-        return _with(F.transform(found, lambda value: pseudonym(value, key)), lambda new: F.struct(
+        return _with(F.transform(found, lambda value: pseudonym(value, secret)), lambda new: F.struct(
             F.array_join(F.zip_with(F.split(text, FOUND, -1), F.concat(new, F.array(F.lit(""))),
                                     lambda gap, value: F.concat(gap, value)), "").alias("text"),
             F.size(F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda changed: changed)).alias("n")))
 
     result = F.when(text.rlike(FOUND), _with(F.regexp_extract_all(text, F.lit(FOUND), F.lit(0)), made)).otherwise(
         F.struct(text.alias("text"), F.lit(0).alias("n")))
-    unused = "made" + "_" * max(map(len, docs.columns))
-    return docs.withColumn(unused, result).withColumns(
-        {"text": F.col(unused)["text"], "n_replaced": F.col(unused)["n"]}).drop(unused)
+    return docs.withColumn(key_name, keys.scalar()).withColumn(made_name, result).withColumns(
+        {"text": F.col(made_name)["text"], "n_replaced": F.col(made_name)["n"]}).drop(made_name, key_name)

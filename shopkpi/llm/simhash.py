@@ -5,12 +5,13 @@ shingles have it set in their hash. Documents whose fingerprints differ in few b
 near copies. Finding all such pairs goes in three steps:
 
 1. Equal fingerprints collapse into one row, so groups of exact copies cost nothing.
-2. A vantage-point tree built from a bounded sample deals the fingerprints into shards by
-   their distance to vantage points. By the triangle inequality a pair within ``max_bits``
-   differs by at most ``max_bits`` in its distances to any point, so only fingerprints in a
-   thin band beyond a boundary are also sent to the nearer side.
-3. Each shard goes on splitting in memory the same way and compares what is left bit by bit.
-   It returns one link per fingerprint, not one per pair.
+2. Fingerprints are cut into one part more than the bits they may differ in, so a near pair
+   has a part in common. Each fingerprint goes once to the group of each of its parts, however
+   many fingerprints there are; a crowded group is dealt out again by parts of the other bits.
+3. A vantage-point tree splits a large group by distance to a fingerprint. By the triangle
+   inequality a pair within ``max_bits`` differs by at most ``max_bits`` in its distances to any
+   point, so only those in a thin band beyond a boundary are also sent to the nearer side. What
+   is left is compared bit by bit. There is one link per fingerprint, not one per pair.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -28,10 +28,8 @@ from shopkpi.llm.components import connected_components, settled
 
 HASH_SEED = 42
 SLICE = 1 << 16
-#: Fingerprints drawn to place the vantage points; every fingerprint is then dealt out.
-TREE_SAMPLE = 16_384
-SHARD_ROWS = 100_000
-MAX_SHARDS = 8_192
+#: Larger groups are dealt out again.
+CROWD_ROWS = 100_000
 BLOCK_ROWS = 512
 BLOCK_PAIRS = 1 << 22
 
@@ -85,32 +83,6 @@ def _split(points: np.ndarray, max_bits: int) -> tuple[int, int] | None:
     return None
 
 
-def vantage_tree(sample: np.ndarray, leaves: float, max_bits: int) -> tuple | None:
-    """Nested ``(vantage, radius, near, far)``; a leaf is None."""
-    if leaves <= 1 or len(sample) < 16 or not (cut := _split(sample, max_bits)):
-        return None
-    vantage, radius = cut
-    distance = np.bitwise_count(sample ^ np.uint64(vantage))
-    near, far = sample[distance <= radius + max_bits], sample[distance > radius]
-    return (vantage, radius, vantage_tree(near, leaves * len(near) / len(sample), max_bits),
-            vantage_tree(far, leaves * len(far) / len(sample), max_bits))
-
-
-def shards_of(points: np.ndarray, tree: tuple | None, max_bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Deal points out to the tree's leaves: ``(leaf, points)``, band members on both sides."""
-    stack, leaf = [(tree, points)], 0
-    while stack:
-        node, part = stack.pop()
-        if node is None:
-            if len(part):
-                yield leaf, part
-            leaf += 1
-            continue
-        vantage, radius, near, far = node
-        distance = np.bitwise_count(part ^ np.uint64(vantage))
-        stack += [(near, part[distance <= radius + max_bits]), (far, part[distance > radius])]
-
-
 def nearest_roots(points: np.ndarray, max_bits: int) -> np.ndarray:
     """For each of the distinct points the index of its component's first point."""
     root = np.arange(len(points))
@@ -140,28 +112,68 @@ def nearest_roots(points: np.ndarray, max_bits: int) -> np.ndarray:
     return root
 
 
+def parts_of(bits: Column, width: int, count: int) -> Column:
+    """The lowest ``width`` bits cut into ``count`` parts of equal width, each with its number."""
+    size = width // count
+    return F.array(*[F.xxhash64(F.lit(i), F.shiftrightunsigned(bits, i * size).bitwiseAND(F.lit((1 << size) - 1)))
+                     for i in range(count)])
+
+
+def grouped(distinct: DataFrame, max_bits: int, crowd: int = CROWD_ROWS) -> DataFrame:
+    """``key, bits``: each fingerprint in the groups where its near ones are.
+
+    It has ``max_bits + 1`` groups, or the square of that in crowded ones.
+    """
+    count = max_bits + 1
+    size = 64 // count
+    part = F.posexplode(parts_of(F.col("bits"), 64, count)).alias("part", "key")
+    first = distinct.select("bits", part)
+    crowded = first.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select(
+        "key", F.lit(True).alias("crowded"))
+    # With the common part turned to the top, near fingerprints also share a part of the rest.
+    turned = F.array(*[F.shiftrightunsigned("bits", (i + 1) * size % 64).bitwiseOR(
+        F.shiftleft("bits", 64 - (i + 1) * size % 64)) for i in range(count)])
+    finer = F.transform(parts_of(F.get(turned, "part"), 64 - size, count), lambda own: F.xxhash64("key", own))
+    return first.join(crowded, "key", "left").select(
+        "bits", F.explode(F.when(F.col("crowded"), finer).otherwise(F.array("key"))).alias("key")).select("key", "bits")
+
+
+def _links(points: np.ndarray, max_bits: int) -> pa.RecordBatch:
+    points = np.unique(points)
+    root = nearest_roots(points.view(np.uint64), max_bits)
+    linked = root != np.arange(len(points))
+    return pa.RecordBatch.from_arrays([pa.array(points[linked]), pa.array(points[root[linked]])], ["u", "v"])
+
+
+def pair_groups(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
+    """Links within groups of ``key, bits``, which come one after the other. Small groups are
+    taken together: a link between two of them is as good as one within."""
+    waiting: list[np.ndarray] = []
+    last = None
+    for batch in batches:
+        keys, bits = (batch.column(c).to_numpy() for c in ("key", "bits"))
+        starts = np.flatnonzero(np.r_[keys[0] != last, keys[1:] != keys[:-1]])
+        last, done = keys[-1], 0
+        while True:
+            # The next group to begin once enough rows wait.
+            need = done + max(0, BLOCK_ROWS - sum(map(len, waiting)))
+            at = np.searchsorted(starts, need)
+            if at == len(starts):
+                break
+            waiting.append(bits[done:starts[at]])
+            yield _links(np.concatenate(waiting), max_bits)
+            waiting, done = [], starts[at]
+            if done == starts[-1]:
+                break
+        waiting.append(bits[done:])
+    if waiting:
+        yield _links(np.concatenate(waiting), max_bits)
+
+
 def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """``bits, root`` for every fingerprint within ``max_bits`` of another, chains included."""
-    n = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("bits")).limit(TREE_SAMPLE).toPandas()["bits"]
-    points = sample.to_numpy(np.int64).view(np.uint64)
-    tree = vantage_tree(points, min(n / SHARD_ROWS, MAX_SHARDS), max_bits)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            for leaf, part in shards_of(own, tree, max_bits):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(part), leaf)), pa.array(part.view(np.int64))], ["shard", "bits"])
-
-    def pair(shard: pd.DataFrame) -> pd.DataFrame:
-        bits = shard["bits"].to_numpy()
-        root = nearest_roots(bits.view(np.uint64), max_bits)
-        linked = root != np.arange(len(bits))
-        return pd.DataFrame({"u": bits[linked], "v": bits[root[linked]]})
-
-    dealt = distinct.select("bits").mapInArrow(deal, "shard long, bits long")
-    links = dealt.groupBy("shard").applyInPandas(pair, "u long, v long")
+    links = grouped(distinct, max_bits).repartition("key").sortWithinPartitions("key").mapInArrow(
+        lambda batches: pair_groups(batches, max_bits), "u long, v long")
     return connected_components(links).toDF("bits", "root")
 
 

@@ -46,16 +46,20 @@ def legal(text):
 def test_rendering_and_odd_rows(spark):
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 1, "assistant", "hello"),
             (2, 0, "assistant", "first"), (2, 1, "user", "a <|end|>"), (2, 2, "user", "b"), (2, None, None, None),
-            (None, 3, "System ", ""), (4, 0, "system", "s")]
+            (None, 3, "System ", ""), (4, 0, "system", "s"), (5, 4095, "user", "a"), (5, 4096, "assistant", "b")]
     draw = random.Random(1)
     rows += [(9, i, draw.choice(["user", "assistant", "tool", "system"]), f"t{i};") for i in range(10_000)]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").selectExpr("*", "1 AS part")
+    short = {r.conv_id: r.text for r in rendered_conversations(turns.where("coalesce(conv_id, 0) <> 9")).collect()}
+    assert rendered_conversations(turns).where("coalesce(conv_id, 0) <> 9").count() == len(short) == 5
     found = {}
     for r in sorted(rendered_conversations(turns).collect(), key=lambda r: r.part):
         found[r.conv_id] = found.get(r.conv_id, "") + r.text
     assert found[1] == "<|user|>\nhi<|end|>\n<|assistant|>\nhello<|end|>\n"
     assert found[2] == ("<|user|>\n<|end|>\n<|assistant|>\nfirst<|end|>\n<|user|>\na < |end|>\nb<|end|>\n"
                         "<|assistant|>\n<|end|>\n")
-    assert found.keys() == {None, 1, 2, 4, 9} and all(map(legal, found.values()))
+    assert found[5] == "<|user|>\na<|end|>\n<|assistant|>\nb<|end|>\n"
+    assert found.items() >= short.items()
+    assert found.keys() == {None, 1, 2, 4, 5, 9} and all(map(legal, found.values()))
     assert re.findall(r"t(\d+);", found[9]) == [str(i) for i in range(10_000)]
     assert rendered_conversations(turns.limit(0)).count() == 0

@@ -55,3 +55,10 @@ def test_every_passage_within_the_budget_is_found(spark):
     assert {(r.doc_id, leak.item_id) for r in rows for leak in r.leaks} == want
     assert with_leaks(frame.limit(0), benchmark).count() == 0
     assert with_leaks(frame, benchmark.limit(0)).where("size(leaks) > 0").count() == 0
+
+
+def test_short_items_are_found_unchanged_as_whole_words(spark):
+    texts = ["Is 7 prime?", "they say: IS  7 prime? yes", "is 7 primed", "this 7 prime?", "is 7 prim?", "(is 7 prime?)"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = with_leaks(docs, spark.createDataFrame([(1, "is 7 prime?"), (2, "42")], "item_id long, text string"))
+    assert {r.doc_id for r in found.where("size(leaks) = 1 AND leaks[0].distance = 0").collect()} == {0, 1, 5}

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from shopkpi.llm.components import connected_components
-from shopkpi.llm.simhash import (
-    fingerprint, near_duplicates, nearest_roots, shards_of, vantage_tree)
+from shopkpi.llm.simhash import fingerprint, grouped, near_duplicates, nearest_roots, pair_groups
 
 
 def plain_fingerprint(text):
@@ -69,16 +72,44 @@ def groups_by_numpy(points, max_bits):
         label = least
 
 
-def test_every_near_pair_shares_a_shard():
-    points = near_points(3000, 500, random.Random(3))
-    tree = vantage_tree(points[::2], 12, 3)
-    home = {}
-    for leaf, part in shards_of(points, tree, 3):
-        for p in part.tolist():
-            home.setdefault(p, set()).add(leaf)
-    assert len({leaf for leaves in home.values() for leaf in leaves}) > 4
-    i, j = np.nonzero(np.bitwise_count(points[:, None] ^ points) <= 3)
-    assert all(home[int(a)] & home[int(b)] for a, b in zip(points[i], points[j]))
+@pytest.mark.parametrize("crowd", [10, 100_000])
+def test_every_near_pair_shares_a_group(spark, crowd):
+    for max_bits in (2, 3):
+        points = near_points(3000, 500, random.Random(3))
+        points[:900] = points[:900] & np.uint64((1 << 48) - 1)  # many have their highest part in common
+        points = np.unique(points)
+        frame = spark.createDataFrame([(int(p),) for p in points.view(np.int64)], "bits long")
+        home = defaultdict(set)
+        for key, bits in grouped(frame, max_bits, crowd).collect():
+            home[bits % (1 << 64)].add(key)
+        i, j = np.nonzero(np.bitwise_count(points[:, None] ^ points) <= max_bits)
+        assert all(home[int(a)] & home[int(b)] for a, b in zip(points[i], points[j]))
+        assert max(map(len, home.values())) <= (max_bits + 1) ** (2 if crowd == 10 else 1)
+
+
+def test_copies_do_not_grow_with_the_fingerprints(spark):
+    for n in (1_000, 1_000_000):
+        assert grouped(spark.range(n).select(F.xxhash64("id").alias("bits")), 3).count() == 4 * n
+
+
+def test_links_over_many_batches_of_groups():
+    points = near_points(4000, 900, random.Random(5))
+    keys = np.arange(len(points)) // 7 * 3
+    keys[1000:2500] = keys[1000]
+    batches = [pa.RecordBatch.from_arrays([pa.array(keys[i:i + 300]), pa.array(points[i:i + 300].view(np.int64))], ["key", "bits"])
+               for i in range(0, len(points), 300)]
+    links = {(u, v) for b in pair_groups(iter(batches), 3) for u, v in zip(*(c.to_pylist() for c in b.columns))}
+    order = {int(p): i for i, p in enumerate(points.view(np.int64))}
+    root = np.arange(len(points))
+    for _ in range(60):
+        for u, v in links:
+            low = min(root[order[u]], root[order[v]])
+            root[order[u]] = root[order[v]] = low
+    for key in np.unique(keys):
+        own = np.flatnonzero(keys == key)
+        i, j = np.nonzero(np.bitwise_count(points[own][:, None] ^ points[own]) <= 3)
+        assert (root[own[i]] == root[own[j]]).all()
+    assert all((u ^ v).bit_count() > 0 for u, v in links)
 
 
 def test_components_of_a_long_chain(spark):
