@@ -16,14 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 5
-BUCKET_BYTES = 32_000_000
+BUCKET_BYTES = 24_000_000
+BATCH_DOCS = 1_000
 SLICE = 1 << 21
+TALLY_SLICE = 1 << 19
 END = b"\n"  # words never contain it
 BYTE = np.uint64(8)
 WORDS = 1 << 62
@@ -134,7 +135,8 @@ def byte_pairs(docs: DataFrame) -> tuple[np.ndarray, int, int]:
 
 
 class Tally:
-    """Counts keys: sorts them a slice at a time and adds the slices up a range of keys at a time."""
+    """Counts keys by sorting slices of them and joining slices of like size, so that it holds
+    hardly more than the distinct keys."""
 
     def __init__(self) -> None:
         self.waiting: list[np.ndarray] = []
@@ -145,28 +147,38 @@ class Tally:
         # The lowest bit tells documents learned from; the others' keys count 0.
         self.waiting.append(part << np.uint64(1) | np.uint64(learn))
         self.size += len(part)
-        if self.size >= SLICE:
+        if self.size >= TALLY_SLICE:
             self.flush()
 
     def flush(self) -> None:
         if self.waiting:
             keys, counts = np.unique(np.concatenate(self.waiting), return_counts=True)
+            self.waiting, self.size = [], 0
             self.done.append((keys, counts.astype(np.uint32)))
-        self.waiting, self.size = [], 0
+        while len(self.done) > 1 and 2 * len(self.done[-1][0]) > len(self.done[-2][0]):
+            self.join()
+
+    def join(self) -> None:
+        """Make the last two slices one."""
+        keys, counts = map(np.concatenate, zip(self.done.pop(), self.done.pop()))
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        self.done.append((keys[starts], np.add.reduceat(counts, starts)))
 
     def totals(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The distinct keys, ascending, with their counts in documents learned from, a range at a time."""
         self.flush()
-        if not self.done:
-            return
-        largest = max((keys for keys, _ in self.done), key=len)
-        cuts = largest[SLICE // 16::SLICE // 16] & ~np.uint64(1)
-        at = [np.r_[0, np.searchsorted(keys, cuts), len(keys)] for keys, _ in self.done]
-        for i in range(len(cuts) + 1):
-            keys, counts = (np.concatenate([part[own[i]:own[i + 1]] for part, own in zip(parts, at)])
-                            for parts in zip(*self.done))
-            if len(keys):
-                yield _counts(keys >> np.uint64(1), counts * (keys & np.uint64(1)))
+        while len(self.done) > 1:
+            self.join()
+        for keys, counts in self.done:
+            start = 0
+            while start < len(keys):
+                # Both forms of a key stay together.
+                stop = np.searchsorted(keys, keys[min(start + TALLY_SLICE, len(keys)) - 1] | np.uint64(1), "right")
+                own = keys[start:stop]
+                yield _counts(own >> np.uint64(1), counts[start:stop] * (own & np.uint64(1)))
+                start = stop
 
 
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +195,7 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "bucket": np.full(len(keys), bucket.as_py()), "key": keys.view(np.int64), "n": counts.astype(np.int64)})
 
 
-def _score(docs: pa.RecordBatch, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+def _score_batch(docs: pa.RecordBatch, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """Each document's token counts, summed unigram terms and log10 probability, from ascending keys."""
     texts = docs.column("text").cast(pa.binary()).to_pylist()
     known = np.searchsorted(keys, np.uint64(WORDS))
@@ -219,29 +231,16 @@ def _score(docs: pa.RecordBatch, keys: np.ndarray, values: np.ndarray) -> pa.Rec
             begin, size = i + 1, 0
     add_up(len(texts))
     n_tokens, n_known, terms = zip(*rows)
-    return pa.RecordBatch.from_pydict({
-        "doc_id": docs.column("id"), "learn": pc.not_equal(docs.column("value"), 0), "n_tokens": n_tokens,
-        "n_known": n_known, "terms": terms, "score": scores})
+    return pa.RecordBatch.from_pydict({"doc_id": docs.column("doc_id"), "learn": docs.column("learn"), "n_tokens": n_tokens,
+                                       "n_known": n_known, "terms": terms, "score": scores})
 
 
-def _score_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Score buckets one after the other; each brings its answers, ascending, and then its documents."""
-    keys, values = [], []
-    answered = True
-    for batch in batches:
-        is_doc = batch.column("text").is_valid().to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(is_doc[1:] != is_doc[:-1]) + 1
-        for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
-            part = batch.slice(start, stop - start)
-            if not is_doc[start]:
-                if answered:
-                    keys, values, answered = [], [], False
-                keys.append(part.column("id").to_numpy().view(np.uint64))
-                values.append(part.column("value").to_numpy())
-                continue
-            if not answered:
-                keys, values, answered = np.concatenate(keys), np.concatenate(values), True
-            yield _score(part, keys, values)
+def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """Score the documents of a bucket, a few at a time."""
+    keys = answers.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys, values = keys[order], answers.column("value").to_numpy()[order]
+    return pa.Table.from_batches(_score_batch(part, keys, values) for part in docs.to_batches(BATCH_DOCS))
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -276,11 +275,8 @@ def scored(docs: DataFrame) -> DataFrame:
     # depends on the alphabet, not on the size of the corpus.
     values = totals.repartition(F.shiftright("key", 8).bitwiseAND(0xFFFF)).mapInArrow(predict, "key long, value double")
     answers = asked.join(values, "key")
-    mixed = answers.select("bucket", F.col("key").alias("id"), "value", F.lit(None).cast("string").alias("text")).union(
-        dealt.select("bucket", "doc_id", F.col("learn").cast("double"), F.coalesce("text", F.lit(""))))
-    # Within a bucket, the answers come first.
-    found = mixed.repartition("bucket").sortWithinPartitions("bucket", F.col("text").isNotNull(), "id").mapInArrow(
-        _score_buckets, "doc_id long, learn boolean, n_tokens long, n_known long, terms double, score double")
+    found = dealt.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(
+        _score, "doc_id long, learn boolean, n_tokens long, n_known long, terms double, score double")
     distinct = totals.agg(F.count_if((F.col("key") >= WORDS) & (F.col("n") > 0) & (F.col("bucket") >= 0))).scalar()
     return found.select(
         "doc_id", "learn", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
