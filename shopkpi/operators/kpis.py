@@ -61,20 +61,26 @@ def category_day_groups(orders: DataFrame, shops: DataFrame, costs: DataFrame,
     return groups_from_lines(orders, shop_day_pairs(shops, costs, rates), base)
 
 
-def groups_from_lines(orders: DataFrame, pairs: DataFrame, base: str = "EUR") -> DataFrame:
-    """``category_day_groups`` from order lines, also streamed ones, and ``shop_day_pairs``."""
+def priced_lines(orders: DataFrame, pairs: DataFrame, base: str = "EUR", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Order lines with a shop-day of ``shop_day_pairs``: their ``date``, ``country`` and category,
+    ``line_revenue`` over all pairs, rate and cost; ``keep`` names further columns to pass on."""
     lines = orders.select(
         to_calendar_date("order_date").alias("date"), "shop_id", "product_category",
         normalize_currency_label("discount_currency").alias("clean_label"),
-        "revenue_before_discount", "discount",
+        "revenue_before_discount", "discount", *keep,
     )
     joined = lines.join(pairs, ["date", "shop_id"], "inner").withColumn(
         "label", resolve_local_currency("clean_label", "currency")
     )
     revenue = net_revenue(
         "revenue_before_discount", discount_to_base("discount", "label", "conversion_rate", base))
+    return joined.withColumn("line_revenue", revenue * F.col("pairs"))
+
+
+def groups_from_lines(orders: DataFrame, pairs: DataFrame, base: str = "EUR") -> DataFrame:
+    """``category_day_groups`` from order lines, also streamed ones, and ``shop_day_pairs``."""
     return (
-        joined.withColumn("line_revenue", revenue * F.col("pairs"))
+        priced_lines(orders, pairs, base)
         .groupBy("date", "country", "product_category")
         .agg(F.sum("line_revenue").alias("revenue"), F.max("conversion_rate").alias("rate"),
              F.max("adv_cost_eur").alias("cost"))
