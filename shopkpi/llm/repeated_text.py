@@ -7,8 +7,9 @@ into short runs with a common anchor, and equal strings always have equal anchor
 1. Runs that occur twice as a whole repeat with all their strings. This settles the inside of
    every repeated passage.
 2. Other runs whose anchor occurs elsewhere, at the edges of passages, go to shards by anchor,
-   with one run of each kind from step 1 beside them. A shard sorts all suffixes of its runs by
-   external induced sorting; equal strings are then neighbours.
+   with one run of each kind from step 1 beside them. A shard holds whole anchors, as many as
+   make up ``SHARD`` bytes, so its size does not follow that of the corpus. It sorts all suffixes
+   of its runs by external induced sorting; equal strings are then neighbours.
 
 All copies of a string meet in one shard, wherever they come from, so shards are sorted
 independently and the result is that of one order of the whole corpus. Runs of anchors with very
@@ -28,10 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopkpi.llm.components import stored
-from shopkpi.llm.suffix_order import HELD, scratch, suffix_order
+from shopkpi.llm.suffix_order import HELD, marked, scratch, suffix_order
 
 ANCHOR = 48
 SLICE = 1 << 18
+#: Bytes from which a shard takes no further anchor, and documents a task works on at a time.
+SHARD, DOCS = 1 << 22, 1000
 #: Anchors with more occurrences have their runs cut into so many parts.
 BUSY, PARTS = 500, 8
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -85,7 +88,32 @@ def runs(data: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _bytes(text: pa.Array) -> Iterator[np.ndarray]:
-    return (np.frombuffer(t or b"", np.uint8) for t in text.cast(pa.binary()).to_pylist())
+    return (np.frombuffer(t.as_buffer() if t.is_valid else b"", np.uint8) for t in text.cast(pa.binary()))
+
+
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with at most ``DOCS`` in a batch."""
+    return (batch.slice(i, DOCS) for batch in batches for i in range(0, batch.num_rows, DOCS))
+
+
+def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Rows sorted by ``key`` in shards of about ``SHARD`` bytes of ``piece``, no key in two."""
+    shard, size, last = [], 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column("key").to_numpy()
+        if size >= SHARD:
+            new = keys != np.r_[last, keys[:-1]]
+            if new.any():
+                cut = int(new.argmax())
+                yield [*shard, batch.slice(0, cut)]
+                shard, size, batch = [], 0, batch.slice(cut)
+        shard.append(batch)
+        size += batch.column("piece").nbytes
+        last = keys[-1]
+    if shard:
+        yield shard
 
 
 def run_parts(piece: np.ndarray, last: int, anchor: int, size: int) -> Iterator[tuple[int, int, int]]:
@@ -135,7 +163,7 @@ def without_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
         "doc", F.xxhash64("doc_id", "text"))
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             docs = batch.column("doc").to_pylist()
             found = [(np.full(len(run[0]), doc), *run) for doc, data in zip(docs, _bytes(batch.column("text")))
                      for run in runs(data, size)]
@@ -148,7 +176,7 @@ def without_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.int64(), pa.int32(), pa.int64(), pa.binary()
-        for batch in batches:
+        for batch in _few(batches):
             rows = []
             docs, edges = batch.column("doc").to_pylist(), batch.column("edges").to_pylist()
             for doc, data, runs_of_doc in zip(docs, _bytes(batch.column("text")), edges):
@@ -162,7 +190,10 @@ def without_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*map(pa.array, zip(*rows[i:i + 10_000]), kinds)], ["doc", "first", "key", "piece"])
 
-    def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(sort_shard, whole_keys(batches))
+
+    def sort_shard(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         docs, firsts, lengths = [], [], []
         with tempfile.SpooledTemporaryFile(HELD) as file:
             for batch in batches:
@@ -172,8 +203,6 @@ def without_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
                 lengths.append(np.array([len(p) for p in pieces], np.int64))
                 # 0 ends the text and 1 each piece; no byte of UTF-8 is over 253.
                 file.write((np.frombuffer(b"\xff".join([*pieces, b""]), np.uint8) + np.uint8(2)).tobytes())
-            if not file.tell():
-                return
             text = scratch(file.tell() + 1, np.uint8)
             file.seek(0)
             for at in range(0, len(text) - 1, SLICE):
@@ -184,16 +213,16 @@ def without_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
         turns = scratch(len(text), np.int8)
         turns[begins] = 1
         turns[begins + lengths - size + 1] -= 1
-        found = repeated_starts(text, np.cumsum(turns, dtype=np.int8).view(bool), size)
-        edges = np.flatnonzero(np.diff(found, prepend=False, append=False))
+        found = repeated_starts(text, np.cumsum(turns, dtype=np.int8, out=turns).view(bool), size)
+        edges = marked(lambda a, b: found[a:b] != (found[a - 1:b - 1] if a else np.r_[False, found[:b - 1]]), len(found))
         piece = np.searchsorted(begins, edges[::2], "right") - 1
         first = firsts[piece] + edges[::2] - begins[piece]
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [pa.array(docs[piece]), pa.array(first.astype(np.int32)),
              pa.array((first + edges[1::2] - edges[::2] - 1).astype(np.int32))], ["doc", "first", "last"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             rows = []
             for data, spans in zip(_bytes(batch.column("text")), batch.column("spans").to_pylist()):
                 kept, gaps = _spans_removed(data, spans, size) if spans else (data.tobytes(), 0)
@@ -215,7 +244,8 @@ def without_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
         F.collect_list(F.struct("first", "last", "anchor", "busy")).alias("edges"))
     pieces = docs.join(edges, "doc").select("doc", "text", "edges").mapInArrow(
         cut_pieces, "doc long, first int, key long, piece binary")
-    single = pieces.repartition("key").mapInArrow(sort_shard, "doc long, first int, last int")
+    # Spark sorts by key on disk if need be; tasks then hold one shard at a time.
+    single = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(sort_shards, "doc long, first int, last int")
     spans = repeated.select("doc", "first", "last").union(single).groupBy("doc").agg(
         F.collect_list(F.struct("first", "last")).alias("spans"))
     return docs.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(remove, T.StructType([

@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import tempfile
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
 #: Positions a queue keeps in memory, and positions taken from it at a time.
-HELD, TAKEN = 1 << 23, 1 << 19
+HELD, TAKEN = 1 << 21, 1 << 19
 #: Ranges of characters in a text of many different ones, and suffixes settled at a time there.
 RANGES, WINDOW = 64, 1024
 
@@ -30,6 +30,21 @@ def scratch(n: int, dtype: np.dtype | type) -> np.ndarray:
     return np.zeros(n, dtype) if n <= 4 * HELD else np.memmap(tempfile.TemporaryFile(), dtype, shape=n)
 
 
+def marked(marks: Callable[[int, int], np.ndarray], n: int, kind: np.dtype | type = np.int64) -> np.ndarray:
+    """The positions below ``n`` that ``marks(begin, end)`` marks, found a stretch at a time."""
+    found, size = tempfile.SpooledTemporaryFile(8 * HELD), 0
+    for begin in range(0, n, TAKEN):
+        part = (np.flatnonzero(marks(begin, min(n, begin + TAKEN))) + begin).astype(kind)
+        size += len(part)
+        found.write(part.tobytes())
+    positions = scratch(size, kind)
+    found.seek(0)
+    for begin in range(0, size, TAKEN):
+        part = found.read(min(TAKEN, size - begin) * positions.itemsize)
+        positions[begin:begin + TAKEN] = np.frombuffer(part, kind)
+    return positions
+
+
 class Queue:
     """Positions by range, first in first out."""
 
@@ -196,7 +211,8 @@ def suffix_order(text: np.ndarray, characters: int) -> Iterator[np.ndarray]:
     """
     n, kind = len(text), np.int32 if len(text) < 1 << 31 else np.int64
     rising = _rising(text)
-    seeds = (np.flatnonzero(rising[1:] > rising[:-1]) + 1).astype(kind)
+    seeds = marked(lambda a, b: rising[a + 1:b + 1] > rising[a:b], n - 1, kind)
+    seeds += 1
     if not len(seeds):
         seeds = np.array([n - 1], kind)
     if characters <= 256:
@@ -215,9 +231,13 @@ def suffix_order(text: np.ndarray, characters: int) -> Iterator[np.ndarray]:
         return _induced(text, rising, range_of, shared, falling, False)
 
     # Inducing from unsorted seeds sorts the stretches between them; equal ones share a name.
-    number, gaps = scratch(n, kind), np.r_[np.diff(seeds) + 1, 1]
-    number[seeds] = np.arange(len(seeds))
-    names, last, count = np.zeros(len(seeds), np.int64), None, 0
+    number, gaps = scratch(n, kind), scratch(len(seeds), kind)
+    for begin in range(0, len(seeds), TAKEN):
+        part = seeds[begin:begin + TAKEN + 1]
+        number[part] = np.arange(begin, begin + len(part))
+        gaps[begin:begin + len(part) - 1] = np.diff(part) + 1
+    gaps[-1] = 1
+    names, last, count = scratch(len(seeds), np.int64), None, 0
     for part in _joined(p[(p > 0) & rising[p] & ~rising[p - 1]] for p in induced([seeds])):
         index = number[part]
         pair = part if last is None else np.r_[last, part]
@@ -228,13 +248,15 @@ def suffix_order(text: np.ndarray, characters: int) -> Iterator[np.ndarray]:
         new = np.cumsum(~equal if last is not None else np.r_[True, ~equal])
         names[index] = count + new
         last, count = part[-1:], count + int(new[-1])
-    names[:-1] = count + 1 - names[:-1]
-    del number
+    np.subtract(count + 1, names[:-1], out=names[:-1])
+    del number, gaps
     if count + 1 < len(seeds) <= HELD:
         names, count = _sorted_in_memory(names), len(seeds) - 1
     if count + 1 == len(seeds):
-        order = np.empty(len(seeds), kind)
-        order[names] = np.arange(len(seeds))
+        order = scratch(len(seeds), kind)
+        for begin in range(0, len(seeds), TAKEN):
+            part = names[begin:begin + TAKEN]
+            order[part] = np.arange(begin, begin + len(part))
         parts = iter([order[:0:-1]])
     else:
         parts = suffix_order(names, count + 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from shopkpi.llm import repeated_text
@@ -53,5 +54,16 @@ def test_long_texts_are_cut_into_slices(monkeypatch):
     assert starts == list(range(5000 - 59))
 
 
+def test_shards_stay_small_and_hold_whole_keys(monkeypatch):
+    monkeypatch.setattr(repeated_text, "SHARD", 1000)
+    keys = sorted(random.Random(2).choices(range(200), k=3000)) + [200] * 500
+    rows = pa.RecordBatch.from_pydict({"key": keys, "piece": [b"x" * 60] * len(keys)})
+    shards = [[k for batch in shard for k in batch.column("key").to_pylist()]
+              for shard in repeated_text.whole_keys(rows.slice(i, 7) for i in range(0, len(keys), 7))]
+    assert [k for shard in shards for k in shard] == keys
+    assert all(a[-1] < b[0] for a, b in zip(shards, shards[1:]))
+    assert len(shards) > 50 and max(map(len, shards[:-1])) < 100
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
