@@ -110,6 +110,15 @@ def test_streams_resume_without_double_counting(spark, fresh_dir, tables_small):
     assert_same_rows(read_stored(spark, f"{fresh_dir}/report", REPORT), DAILY_KPIS_SQL, tables_small)
 
 
+def test_stored_shop_days_are_not_shuffled_again(spark, fresh_dir):
+    days = E.shop_days(fx.shops(spark), fx.costs(spark), R.rate_table(fx.replies(spark)))
+    stored = S.stored_by_shop_day(days)
+    assert sorted(stored.collect()) == sorted(days.collect())
+    joined = E.enrich_lines(fx.orders(spark), stored.hint("merge"))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def _slice_table(spark, fresh_dir):
     """A table with two currencies on one day, and a merge that changes one of them."""
     path = f"{fresh_dir}/table"
