@@ -119,6 +119,31 @@ def test_stored_shop_days_are_not_shuffled_again(spark, fresh_dir):
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_stored_shop_days_are_not_sorted_again(spark):
+    static = fx.shops(spark), fx.costs(spark), R.rate_table(fx.replies(spark))
+    stored = S.stored_pairs(*static)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, K.shop_day_pairs(*static).collect()))
+    plan = K.priced_lines(fx.orders(spark), stored.hint("merge"))._jdf.queryExecution().executedPlan().toString()
+    # Only the lines are sorted.
+    assert "SortMergeJoin" in plan and plan.count("Sort [") == 1
+
+
+def test_restarted_report_stream_takes_the_stored_shop_days(spark, fresh_dir, monkeypatch):
+    static = fx.shops(spark), fx.costs(spark), R.rate_table(fx.replies(spark))
+    pairs = S.stored_pairs(*static)
+    monkeypatch.setattr(S, "stored_by_shop_day", lambda *args: pytest.fail("prepared again"))
+    rows = fx.ORDER_ROWS
+    for wave, part in enumerate((rows[::2], rows[1::2]), start=1):
+        _land(fx.orders(spark, part), fresh_dir, wave)
+        stream = spark.readStream.schema(fx.orders(spark).schema).parquet(f"{fresh_dir}/landing/*")
+        query = S.daily_kpis_stream(stream, *static, f"{fresh_dir}/report", f"{fresh_dir}/groups",
+                                    f"{fresh_dir}/progress", pairs=pairs)
+        query.awaitTermination()
+        assert query.exception() is None
+    stored = sorted(map(tuple, read_stored(spark, f"{fresh_dir}/report", REPORT).collect()), key=str)
+    assert stored == sorted(fx.expected_report(), key=str)
+
+
 def _slice_table(spark, fresh_dir):
     """A table with two currencies on one day, and a merge that changes one of them."""
     path = f"{fresh_dir}/table"
