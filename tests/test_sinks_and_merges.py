@@ -188,6 +188,33 @@ def test_report_stream_reads_only_touched_days(spark, fresh_dir, monkeypatch):
     assert {(r.date.day, r.product_category, r.total_revenue) for r in rows} == {(2, "Audio", 20.0), (2, "Kitchen", 20.0)}
 
 
+def test_report_stream_reads_each_group_once(spark, fresh_dir, monkeypatch):
+    day = dt.date(2021, 3, 2)
+    groups = [(day, "DE", "Audio", 5.0, 1.0, 2.0), (day, "DE", None, 1.0, 1.0, 2.0), (day, "UK", "Audio", 7.0, 2.0, 3.0),
+              (day, None, "Audio", 9.0, 1.0, 2.0)]
+    write_partitioned(spark.createDataFrame(groups, S.GROUPS), f"{fresh_dir}/groups", "day")
+    plans = []
+
+    def replace(spark, path, schema, rows, *args, **more):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return slices.replace_slices(spark, path, schema, rows, *args, **more)
+
+    monkeypatch.setattr(S, "replace_slices", replace)
+    publish = S._publish(spark, f"{fresh_dir}/report", f"{fresh_dir}/groups", "EUR")
+    publish(spark.createDataFrame([(day, "DE", "Kitchen", None, 1.0, 4.0)], S.GROUPS), 0)
+    assert plans[1].count("FileScan") == 1 and "Join" not in plans[1]
+    rows = read_stored(spark, f"{fresh_dir}/report", REPORT).collect()
+    assert {(r.country, r.product_category, r.total_revenue_by_category, r.total_revenue) for r in rows} == {
+        ("DE", "Audio", 5.0, 6.0), ("DE", "Kitchen", 0.0, 6.0), ("UK", "Audio", 7.0, 7.0)}
+
+
+def test_merge_that_empties_nothing_is_not_searched(spark, fresh_dir, monkeypatch):
+    path, change = _slice_table(spark, fresh_dir)
+    monkeypatch.setattr(slices, "_clear_emptied", lambda *args: pytest.fail("read again"))
+    slices.replace_slices(spark, path, RATES, change, ("date", "currency"))
+    assert read_stored(spark, path, RATES).count() == 2
+
+
 def test_finished_merge_leaves_nothing_behind(spark, fresh_dir):
     path, change = _slice_table(spark, fresh_dir)
     slices.replace_slices(spark, path, RATES, change, ("date", "currency"))
