@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,20 +29,31 @@ def daily_amounts(rows: DataFrame, measure: str, date: str, amount: str) -> Data
         F.lit(measure).alias("measure"), "shop_id", "date", "amount", rows.select(F.max(day)).scalar().alias("last"))
 
 
-def _judge(shop: pd.DataFrame) -> pd.DataFrame:
+def _scores(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The usual size and the score of each day; ``amount`` has one value a day, without gaps."""
+    size = np.sign(amount) * np.log1p(np.abs(amount))
+    level = pd.Series(size).rolling(2 * AROUND + 1, center=True, min_periods=1).median().to_numpy()
+    off, usual = size - level, level.copy()
+    for start in range(min(7, len(size))):  # every seventh day is the same weekday
+        usual[start::7] += np.nanmedian(off[start::7])
+    spread = 1.4826 * np.nanmedian(np.abs(size - usual))
+    return usual, (size - usual) / spread if spread >= NO_SPREAD else np.zeros(len(size))
+
+
+def _judge(key: tuple[pa.Scalar, ...], shop: pa.Table) -> pa.Table:
     """The unusual days of one shop and measure."""
-    days = pd.date_range(shop["date"].min(), shop["last"].iloc[0])
-    amount = shop.assign(date=pd.to_datetime(shop["date"])).set_index("date")["amount"].reindex(days, fill_value=0.0)
-    size = np.sign(amount) * np.log1p(amount.abs())
-    level = size.rolling(2 * AROUND + 1, center=True, min_periods=1).median()
-    usual = level + (size - level).groupby(days.weekday).transform("median")
-    spread = 1.4826 * (size - usual).abs().median()
-    judged = (amount == 0).mean() <= MOST_EMPTY and spread >= NO_SPREAD
-    score = (size - usual) / spread if judged else size * 0
-    found = pd.DataFrame({
-        "measure": shop["measure"].iloc[0], "shop_id": shop["shop_id"].iloc[0], "date": days.date, "amount": amount,
-        "usual_amount": np.sign(usual) * np.expm1(usual.abs()), "score": score})
-    return found[score.abs() > FAR_OFF]
+    day, last = (shop[name].cast(pa.int32()).to_numpy() for name in ("date", "last"))
+    first = day.min()
+    amount = np.zeros(last[0] - first + 1)
+    amount[day - first] = shop["amount"].to_numpy()
+    judged = (amount == 0).mean() <= MOST_EMPTY
+    usual, score = _scores(amount) if judged else (amount, np.zeros(len(amount)))
+    found = np.flatnonzero(np.abs(score) > FAR_OFF)
+    usual = usual[found]
+    return pa.table({
+        "measure": pa.repeat(key[0], len(found)), "shop_id": pa.repeat(key[1], len(found)),
+        "date": pa.array(first + found, pa.int32()).cast(pa.date32()), "amount": amount[found],
+        "usual_amount": np.sign(usual) * np.expm1(np.abs(usual)), "score": score[found]})
 
 
 def unusual_shop_days(orders: DataFrame, costs: DataFrame) -> DataFrame:
@@ -53,4 +65,4 @@ def unusual_shop_days(orders: DataFrame, costs: DataFrame) -> DataFrame:
     amounts = daily_amounts(orders, "revenue", "order_date", "revenue_before_discount").unionByName(
         daily_amounts(costs, "spend", "date", "adv_cost_local_currency"))
     # At most one row a day in each group.
-    return amounts.groupBy("measure", "shop_id").applyInPandas(_judge, UNUSUAL)
+    return amounts.groupBy("measure", "shop_id").applyInArrow(_judge, UNUSUAL)
